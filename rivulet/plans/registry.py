@@ -13,12 +13,14 @@ from rivulet.operators.upsert import latest_per_key
 from rivulet.session import new_run_dir
 from rivulet.sources.landing import (
     dated_snapshot_items,
+    land_by_destination,
     land_dated,
     land_latest,
     latest_snapshot_items,
     stream_landed_records,
 )
 from rivulet.sources.manifest import resolve_endpoints
+from rivulet.sources.rest import FetchPolicy, fetch_to_table
 from rivulet.sources.responses import (
     RECORD_FIELDS,
     RECORD_ORDER,
@@ -81,7 +83,8 @@ def api_landed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_append_table(spark, bronze)
 
 
-def vehicle_registry_table(spark: SparkSession, data_dir: str, root: str) -> KeyedTable:
+def vehicle_registry_table(spark: SparkSession, responses_dir: str, root: str,
+                           glob: str | None = "api_responses.parquet") -> KeyedTable:
     """Upsert every response snapshot into the vehicle registry as a stream.
 
     Each micro-batch keeps its latest listing per vehicle; the table orders
@@ -89,8 +92,10 @@ def vehicle_registry_table(spark: SparkSession, data_dir: str, root: str) -> Key
     listing wins whatever order the snapshots arrive in.  Nothing is deleted.
     """
     table = KeyedTable(spark, f"{root}/tables/registry/vehicles", ["vehicle_id"], order_by=RECORD_ORDER)
-    stream = (spark.readStream.schema(RESPONSES_DDL)
-              .option("pathGlobFilter", "api_responses.parquet").parquet(data_dir))
+    reader = spark.readStream.schema(RESPONSES_DDL)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    stream = reader.parquet(responses_dir)
     records = response_records(stream).where(F.col("vehicle_id").isNotNull()) \
         .select(*RECORD_ORDER, *VEHICLE_COLUMNS)
     upsert_stream(records, table, f"{root}/checkpoints/registry/vehicles",
@@ -111,6 +116,38 @@ def vehicle_registry_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_counts(table.read())
 
 
+def multi_source_ingest(spark: SparkSession, manifest: DataFrame, root: str, run_date: str,
+                        policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+    """Fetch every manifest endpoint in parallel and land its records at its destination.
+
+    Responses are stored once before use (a retried task would repeat its
+    requests); the landed lines are returned with their destination.
+    """
+    endpoints = resolve_endpoints(manifest, run_date)
+    fetched = fetch_to_table(endpoints, f"{root}/tables/raw/responses", policy)
+    items = response_items(fetched, keep=("landing_file", "response_id", "source_name", "fetched_at"))
+    land_by_destination(items, f"{root}/landing/by_destination")
+    return spark.read.schema("value STRING, destination STRING").text(f"{root}/landing/by_destination")
+
+
+def ingest_manifest(spark: SparkSession, manifest: DataFrame, root: str, run_date: str,
+                    policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+    """The whole REST half: fetch, land dated snapshots, stream them to bronze, upsert the registry.
+
+    Returns the registry gold (vehicles per vendor and status).  Every stage
+    writes a table or landing folder under ``root`` that the next one reads.
+    """
+    endpoints = resolve_endpoints(manifest, run_date)
+    responses_dir = f"{root}/tables/raw/responses"
+    fetched = fetch_to_table(endpoints, responses_dir, policy)
+    landing = f"{root}/landing/dated"
+    land_dated(dated_snapshot_items(fetched), landing)
+    append_stream(stream_landed_records(spark, landing), f"{root}/tables/bronze/api_records",
+                  f"{root}/checkpoints/bronze/api_records", name="api_records_bronze")
+    table = vehicle_registry_table(spark, responses_dir, root, glob=None)
+    return registry_counts(table.read())
+
+
 def registry_counts(registry: DataFrame) -> DataFrame:
     return registry.groupBy("vendor_id", "status").agg(
         F.count(F.lit(1)).alias("vehicles"),

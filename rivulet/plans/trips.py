@@ -298,3 +298,11 @@ def trip_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(lateness > 3600 * 10**6).alias("late_1h"),
             F.count_if(lateness > 86400 * 10**6).alias("late_1d"),
             (F.max(lateness) / F.lit(60 * 10**6)).alias("max_lateness_minutes"))
+
+
+def trip_zone_demand_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``trip_zone_demand`` product from its widened spec: hourly demand per pickup zone."""
+    p = pipeline(spark, data_dir, product_spec(spark, data_dir, "trip_zone_demand"),
+                 "trip_zone_demand_product")
+    p.refresh()
+    return p.read_gold()
