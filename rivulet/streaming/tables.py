@@ -20,8 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from rivulet.operators.upsert import latest_per_key
 
-CHECKPOINT_MARKER = "_rivulet_checkpoint"
-SCHEMA_MARKER = "_rivulet_schema"
+TABLE_MARKER = "_rivulet_table"
 BATCH_COLUMN = "batch_id"
 
 
@@ -61,34 +60,16 @@ def has_commits(spark: SparkSession, checkpoint: str) -> bool:
         return False
 
 
-def check_pairing(spark: SparkSession, table: str, checkpoint: str) -> None:
-    """Refuse to run a table with a checkpoint that is not its own."""
-    bound = read_lines(spark, f"{table}/{CHECKPOINT_MARKER}")
-    current = checkpoint_id(spark, checkpoint)
-    if not bound:
-        if has_commits(spark, checkpoint):
-            raise CheckpointMismatch(
-                f"checkpoint {checkpoint} has committed batches but table {table} is missing; "
-                "run a full refresh into new locations")
-        return
-    if current is None:
-        raise CheckpointMismatch(
-            f"table {table} exists but checkpoint {checkpoint} is new; "
-            "run a full refresh into new locations")
-    if current != bound[0]:
-        raise CheckpointMismatch(f"table {table} belongs to checkpoint {bound[0]}, not {current}")
-
-
-def bind_checkpoint(spark: SparkSession, table: str, query: StreamingQuery) -> None:
-    """Record which checkpoint a table belongs to, once."""
-    if not read_lines(spark, f"{table}/{CHECKPOINT_MARKER}"):
-        write_lines(spark, f"{table}/{CHECKPOINT_MARKER}", [str(query.id)])
+def read_marker(spark: SparkSession, table: str) -> dict | None:
+    """The table's marker: its checkpoint id and its widest schema so far."""
+    lines = read_lines(spark, f"{table}/{TABLE_MARKER}")
+    return json.loads(lines[0]) if lines else None
 
 
 def stored_schema(spark: SparkSession, table: str) -> StructType | None:
     """The schema a table was last widened to, or None for a new table."""
-    lines = read_lines(spark, f"{table}/{SCHEMA_MARKER}")
-    return StructType.fromJson(json.loads(lines[0])) if lines else None
+    marker = read_marker(spark, table)
+    return StructType.fromJson(marker["schema"]) if marker else None
 
 
 def widened_schema(old: StructType | None, new: StructType) -> StructType:
@@ -109,13 +90,36 @@ def widened_schema(old: StructType | None, new: StructType) -> StructType:
     return StructType(fields)
 
 
-def evolve_schema(spark: SparkSession, table: str, new: StructType) -> StructType:
-    """Widen the table's recorded schema to cover ``new`` and return it."""
-    old = stored_schema(spark, table)
-    merged = widened_schema(old, new)
-    if old is None or merged.json() != old.json():
-        write_lines(spark, f"{table}/{SCHEMA_MARKER}", [merged.json()])
-    return merged
+def prepare_run(spark: SparkSession, table: str, checkpoint: str, schema: StructType):
+    """Check that table and checkpoint belong together; return (marker, widened schema).
+
+    A table without its checkpoint, a checkpoint without its table, or a
+    table bound to another checkpoint is refused: the file sink would skip
+    batch ids it has seen, and gold would be rebuilt from one batch of
+    changes.  A full refresh uses new locations for both.
+    """
+    marker = read_marker(spark, table)
+    if marker is None:
+        if has_commits(spark, checkpoint):
+            raise CheckpointMismatch(
+                f"checkpoint {checkpoint} has committed batches but table {table} is missing; "
+                "run a full refresh into new locations")
+        return None, schema
+    current = checkpoint_id(spark, checkpoint)
+    if current is None:
+        raise CheckpointMismatch(
+            f"table {table} exists but checkpoint {checkpoint} is new; run a full refresh into new locations")
+    if current != marker["checkpoint"]:
+        raise CheckpointMismatch(f"table {table} belongs to checkpoint {marker['checkpoint']}, not {current}")
+    return marker, widened_schema(StructType.fromJson(marker["schema"]), schema)
+
+
+def record_run(spark: SparkSession, table: str, marker: dict | None, query: StreamingQuery,
+               schema: StructType) -> None:
+    """Bind the table to the query's checkpoint and record its schema, if either is new."""
+    fresh = {"checkpoint": str(query.id), "schema": json.loads(schema.json())}
+    if marker != fresh:
+        write_lines(spark, f"{table}/{TABLE_MARKER}", [json.dumps(fresh)])
 
 
 def read_append_table(spark: SparkSession, table: str) -> DataFrame:
@@ -154,15 +158,14 @@ def append_stream(df: DataFrame, table: str, checkpoint: str, name: str | None =
     file sink commits each micro-batch exactly once.
     """
     spark = df.sparkSession
-    check_pairing(spark, table, checkpoint)
-    evolve_schema(spark, table, df.schema)
+    marker, schema = prepare_run(spark, table, checkpoint, df.schema)
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("path", table).option("checkpointLocation", checkpoint)
               .trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
     query = writer.start()
-    bind_checkpoint(spark, table, query)
+    record_run(spark, table, marker, query, schema)
     drain(query)
 
 
@@ -193,6 +196,11 @@ class KeyedTable:
     def exists(self) -> bool:
         return stored_schema(self.spark, self.path) is not None
 
+    def mark(self, schema: StructType) -> None:
+        """Record the schema of a table written outside a stream."""
+        write_lines(self.spark, f"{self.path}/{TABLE_MARKER}",
+                    [json.dumps({"checkpoint": None, "schema": json.loads(schema.json())})])
+
     def versions(self, since_batch: int | None = None) -> DataFrame:
         """All stored row versions, with their batch id, optionally from a batch on."""
         schema = stored_schema(self.spark, self.path)
@@ -223,8 +231,8 @@ class KeyedTable:
         """Fold all versions into one batch at a new location and return it."""
         current = self.read()
         out = KeyedTable(self.spark, target, self.keys, self.order_by)
-        evolve_schema(self.spark, target, current.schema)
         out.write_batch(current, 0)
+        out.mark(current.schema)
         return out
 
 
@@ -241,9 +249,8 @@ def upsert_stream(df: DataFrame, table: KeyedTable, checkpoint: str, *,
     instead of being rebuilt from one batch of changes.
     """
     spark = df.sparkSession
-    check_pairing(spark, table.path, checkpoint)
     shaped = prepare(df) if prepare else df
-    evolve_schema(spark, table.path, shaped.schema)
+    marker, schema = prepare_run(spark, table.path, checkpoint, shaped.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(prepare(batch) if prepare else batch, batch_id)
@@ -255,5 +262,5 @@ def upsert_stream(df: DataFrame, table: KeyedTable, checkpoint: str, *,
     if name:
         writer = writer.queryName(name)
     query = writer.start()
-    bind_checkpoint(spark, table.path, query)
+    record_run(spark, table.path, marker, query, schema)
     drain(query)
