@@ -35,3 +35,14 @@ def spec_product_run(spark: SparkSession, data_dir: str) -> DataFrame:
         golds.append(gold.select(F.lit(name).alias("product_name"),
                                  F.to_json(F.struct(*[F.col(f"`{c}`") for c in gold.columns])).alias("gold_row")))
     return reduce(DataFrame.unionByName, golds)
+
+
+def trip_awkward_rules_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``trip_awkward_rules`` product: lower-case casts, a literal holding ' as ',
+    a back-quoted alias with a space, and two rules replacing the same column."""
+    return run_product(spark, data_dir, "trip_awkward_rules")
+
+
+def trip_hourly_distance_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``trip_hourly_distance`` product: mean distance per hour of pickup, grouped by an expression."""
+    return run_product(spark, data_dir, "trip_hourly_distance")

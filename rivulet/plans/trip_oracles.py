@@ -12,22 +12,34 @@ read as UTC.  Every statement is independent of the DuckDB session's zone.
 from __future__ import annotations
 
 
+def text_value(path: str) -> str:
+    return (f"CASE WHEN json_type(o, '$.{path}') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') "
+            f"THEN json_extract_string(o, '$.{path}') END")
+
+
+def int_value(path: str) -> str:
+    return (f"CASE WHEN json_type(o, '$.{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract_string(o, '$.{path}') AS INTEGER) END")
+
+
+def double_value(path: str) -> str:
+    return (f"CASE WHEN json_type(o, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract_string(o, '$.{path}') AS DOUBLE) END")
+
+
 def _text(field: str) -> str:
-    return (f"CASE WHEN json_type(o, '$.{field}') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') "
-            f"THEN json_extract_string(o, '$.{field}') END AS {field}")
+    return f"{text_value(field)} AS {field}"
 
 
 def _int(field: str) -> str:
-    return (f"CASE WHEN json_type(o, '$.{field}') IN ('BIGINT', 'UBIGINT') "
-            f"THEN TRY_CAST(json_extract_string(o, '$.{field}') AS INTEGER) END AS {field}")
+    return f"{int_value(field)} AS {field}"
 
 
 def _double(field: str) -> str:
-    return (f"CASE WHEN json_type(o, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
-            f"THEN CAST(json_extract_string(o, '$.{field}') AS DOUBLE) END AS {field}")
+    return f"{double_value(field)} AS {field}"
 
 
-def _timestamp(text: str) -> str:
+def timestamp_value(text: str) -> str:
     iso = r"'^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$'"
     local = (rf"TRY_CAST(regexp_extract({text}, '^(\d{{4}}-\d{{2}}-\d{{2}})', 1) || ' ' || "
              rf"regexp_extract({text}, '[T ](\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?)', 1) AS TIMESTAMP)")
@@ -53,8 +65,8 @@ bronze AS (
          {_int('payment_type')}, {_double('fare_amount')}, {_double('tip_amount')}
   FROM objects),
 timed AS (
-  SELECT * REPLACE ({_timestamp('pickup_datetime')} AS pickup_datetime,
-                    {_timestamp('dropoff_datetime')} AS dropoff_datetime),
+  SELECT * REPLACE ({timestamp_value('pickup_datetime')} AS pickup_datetime,
+                    {timestamp_value('dropoff_datetime')} AS dropoff_datetime),
          pickup_datetime AS pickup_text, dropoff_datetime AS dropoff_text
   FROM bronze),
 enriched AS (
@@ -160,3 +172,11 @@ SELECT CAST(msg_ts AS DATE) AS arrival_day, count(*) AS messages,
        count(*) FILTER (WHERE epoch_us(msg_ts) - epoch_us(pickup_datetime) > 86400000000) AS late_1d,
        max(epoch_us(msg_ts) - epoch_us(pickup_datetime)) / 60000000.0 AS max_lateness_minutes
 FROM timed WHERE pickup_datetime IS NOT NULL GROUP BY ALL"""
+
+AWKWARD_RULES_SQL = TRIP_ROWS_SQL + """
+SELECT vendor_id || ' as fleet' AS "vendor label", sum(fare_amount * 2 + 1) AS fare_sum, count(*) AS n
+FROM bronze WHERE fare_amount * 2 + 1 > 1 GROUP BY ALL"""
+
+HOURLY_DISTANCE_SQL = TRIP_ROWS_SQL + """
+SELECT CAST(hour(pickup_datetime) AS INTEGER) AS "hour(pickup_datetime)", avg(trip_distance) AS avg_distance
+FROM timed GROUP BY ALL"""

@@ -108,6 +108,14 @@ def load_specs(spark: SparkSession, path: str) -> list[ProductSpec]:
             for r in spark.read.parquet(path).collect()]
 
 
+def specs_from_yaml(text: str) -> list[ProductSpec]:
+    """Specs from YAML text holding ``data_products: [...]`` in the nested layout."""
+    import yaml
+
+    document = yaml.safe_load(text) or {}
+    return [ProductSpec.from_nested(p) for p in document.get("data_products", [])]
+
+
 def find_spec(specs: Iterable[ProductSpec], name: str) -> ProductSpec:
     """The first spec named ``name``; later specs with the same name are shadowed."""
     for spec in specs:

@@ -30,6 +30,8 @@ def _norm(v):
         v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, Decimal):
         return float(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):

@@ -72,3 +72,24 @@ def test_first_spec_of_a_name_wins():
     assert find_spec(specs, "p").gold_table == "first"
     with pytest.raises(ValueError):
         find_spec(specs, "missing")
+
+
+def test_specs_from_nested_yaml():
+    from rivulet.spec import specs_from_yaml
+    text = """
+data_products:
+  - product_name: rides
+    source: {topic: rides}
+    bronze: {table: b.rides, schema_string: "trip_id INT, pickup_time STRING, trip_distance DOUBLE"}
+    silver:
+      table: s.rides
+      transformations: ["CAST(pickup_time AS TIMESTAMP) AS pickup_time"]
+    gold:
+      table: g.rides
+      aggregation:
+        group_by: ["hour(pickup_time) AS pickup_hour"]
+        expressions: ["avg(trip_distance) AS avg_distance"]
+"""
+    (spec,) = specs_from_yaml(text)
+    assert spec.topic == "rides" and spec.enrichments == () and spec.filters == ()
+    assert spec.time_window is None and spec.group_by == ("hour(pickup_time) AS pickup_hour",)

@@ -4,7 +4,7 @@ import pytest
 from helpers import assert_same_rows, duck_rows
 
 from rivulet.plans import trip_oracles as sql
-from rivulet.plans import trips
+from rivulet.plans import specs, trips
 
 CASES = [
     (trips.trip_message_parse, sql.MESSAGE_PARSE_SQL),
@@ -20,6 +20,8 @@ CASES = [
     (trips.trip_source_offsets, sql.SOURCE_OFFSETS_SQL),
     (trips.trip_parse_quality_report, sql.PARSE_QUALITY_SQL),
     (trips.trip_late_arrivals, sql.LATE_ARRIVALS_SQL),
+    (specs.trip_awkward_rules_product, sql.AWKWARD_RULES_SQL),
+    (specs.trip_hourly_distance_product, sql.HOURLY_DISTANCE_SQL),
 ]
 
 
@@ -27,7 +29,8 @@ CASES = [
 # tables a shadowed spec without filters is listed first, and the product
 # honours the first spec of a name, so silver there keeps every row.
 SPEC_INDEPENDENT = {"trip_message_parse", "trip_timestamp_cast", "trip_duration_enrich",
-                    "trip_source_offsets", "trip_tip_coverage", "trip_late_arrivals"}
+                    "trip_source_offsets", "trip_tip_coverage", "trip_late_arrivals",
+                    "trip_awkward_rules_product", "trip_hourly_distance_product"}
 
 
 @pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
