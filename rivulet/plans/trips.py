@@ -241,7 +241,7 @@ def trip_vehicle_distinct_approx(spark: SparkSession, data_dir: str) -> DataFram
     """Approximate distinct vehicles per vendor and pickup day; bronze widened by vehicle_id."""
     spec = trip_spec(spark, data_dir)
     wide = spec.with_gold(["vendor_id", "to_date(pickup_datetime) AS pickup_day"],
-                          ["count(*) AS trips", "approx_count_distinct(vehicle_id, 0.02) AS vehicles"])
+                          ["count(*) AS trips", "approx_count_distinct(vehicle_id, 0.01) AS vehicles"])
     wide = dataclasses.replace(wide, bronze_ddl=spec.bronze_ddl + ", vehicle_id STRING")
     return pipeline(spark, data_dir, wide, "trip_vehicle_distinct_approx").backfill()
 
