@@ -71,8 +71,7 @@ def test_fare_quantiles_within_rank_error(spark, data_root, silver):
             assert positions and min(abs(p - exact) for p in positions) <= max(1, n / 1000)
 
 
-def test_zone_demand(spark, data_root, silver):
-    import datetime as dt
+def zone_groups(silver):
     groups = defaultdict(lambda: [0, set(), []])
     for r in silver:
         if r["pickup_zone"] is None or r["pickup"] is None:
@@ -84,19 +83,35 @@ def test_zone_demand(spark, data_root, silver):
             g[1].add(r["vehicle_id"])
         if r["fare_amount"] is not None:
             g[2].append(r["fare_amount"])
-    got = trips.trip_zone_demand_product(spark, f"{data_root}/sf0.01").collect()
+    return groups
+
+
+@pytest.fixture(scope="module")
+def zone_demand(spark, data_root):
+    return trips.trip_zone_demand_product(spark, f"{data_root}/sf0.01").collect()
+
+
+def test_zone_demand(zone_demand, silver):
+    import datetime as dt
+    groups = zone_groups(silver)
+    got = zone_demand
     assert_same_rows([(r.window_start, r.window_end, r.pickup_zone, r.trips, r.total_fare) for r in got],
                      [(s, s + dt.timedelta(hours=1), z, g[0], sum(g[2]) if g[2] else None)
                       for (s, z), g in groups.items()])
-    # The spec asks for approx_count_distinct at its default 5% error (512
-    # registers): almost every group is exact, but two vehicles of a tiny
-    # group can share a register, so only the 95%-within-10% bound is checked.
     exact = {k: len(g[1]) for k, g in groups.items()}
     estimate = {(r.window_start, r.pickup_zone): r.vehicles for r in got}
     close = sum(abs(estimate[k] - n) <= 0.1 * max(n, 1) for k, n in exact.items())
     assert close >= 0.95 * len(exact)
 
 
+@pytest.mark.xfail(reason="the spec's approx_count_distinct(vehicle_id) runs at its default 5% error "
+                          "(512 registers); two vehicles of a tiny group can share a register")
+def test_zone_demand_every_group_within_twenty_percent(zone_demand, silver):
+    exact = {k: len(g[1]) for k, g in zone_groups(silver).items()}
+    estimate = {(r.window_start, r.pickup_zone): r.vehicles for r in zone_demand}
+    assert within_error(estimate, exact)
+
+
 def test_republished_messages_decode_to_bronze(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     spec = trips.trip_spec(spark, data_dir)
