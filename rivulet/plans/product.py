@@ -107,12 +107,14 @@ class ProductPipeline:
     default) bounds gold's state by the window's time column: rows arriving
     later than the delay behind the latest event time seen are dropped, which
     changes totals, so late-data correction then stops at that delay.
+    ``compact_after`` folds gold's log of changed rows into a new base once
+    that many micro-batches have accumulated since the last fold.
     """
 
     def __init__(self, spark: SparkSession, spec: ProductSpec, source, locations: ProductLocations,
                  *, keep_payload: bool = False, state_store: str | None = ROCKSDB_PROVIDER,
                  on_gold_batch: Callable[[int], None] | None = None,
-                 watermark_delay: str | None = None) -> None:
+                 watermark_delay: str | None = None, compact_after: int | None = 64) -> None:
         self.spark = spark
         self.spec = spec
         self.source = source
@@ -121,6 +123,7 @@ class ProductPipeline:
         self.state_store = state_store
         self.on_gold_batch = on_gold_batch
         self.watermark_delay = watermark_delay
+        self.compact_after = compact_after
 
     # -- locations -------------------------------------------------------
     def path(self, layer: str) -> str:
@@ -194,6 +197,8 @@ class ProductPipeline:
             upsert_stream(aggregate(silver, self.spec), table, self.checkpoint("gold"),
                           on_batch_written=self.on_gold_batch,
                           name=f"{self.spec.product_name}_gold")
+            if self.compact_after and table.batches_since_compaction() > self.compact_after:
+                table.compact()
 
     def refresh(self, steps: Sequence[str] = LAYERS) -> None:
         """Run the chosen layers in bronze, silver, gold order."""

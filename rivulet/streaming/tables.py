@@ -117,7 +117,7 @@ def prepare_run(spark: SparkSession, table: str, checkpoint: str, schema: Struct
 def record_run(spark: SparkSession, table: str, marker: dict | None, query: StreamingQuery,
                schema: StructType) -> None:
     """Bind the table to the query's checkpoint and record its schema, if either is new."""
-    fresh = {"checkpoint": str(query.id), "schema": json.loads(schema.json())}
+    fresh = {**(marker or {}), "checkpoint": str(query.id), "schema": json.loads(schema.json())}
     if marker != fresh:
         write_lines(spark, f"{table}/{TABLE_MARKER}", [json.dumps(fresh)])
 
@@ -176,10 +176,13 @@ class KeyedTable:
     replacing that folder, so replaying a batch after a failure between the
     write and the checkpoint commit leaves the table unchanged.  Readers take
     the latest row per key: the greatest ``order_by`` tuple, or the latest
-    batch when none is given.  A write costs only the changed rows; a read
-    costs one aggregate over all versions, and :meth:`compact` folds the
-    versions into a new location when they pile up.  On a table format with
-    MERGE, the same upsert is a ``MERGE INTO`` per batch.
+    batch when none is given.  A write costs only the changed rows.
+
+    :meth:`compact` folds everything up to the last batch into a base folder
+    (``<path>/_compacted/through=n``) recorded in the table marker; later reads
+    scan the base plus the batches after it, and partition pruning skips the
+    folded batch folders, which stay in place.  On a table format with MERGE,
+    the same upsert is a ``MERGE INTO`` per batch.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
@@ -193,47 +196,74 @@ class KeyedTable:
         """Store one micro-batch of changed rows (idempotent per batch id)."""
         changes.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
+    def marker(self) -> dict | None:
+        return read_marker(self.spark, self.path)
+
     def exists(self) -> bool:
-        return stored_schema(self.spark, self.path) is not None
+        return self.marker() is not None
 
     def mark(self, schema: StructType) -> None:
         """Record the schema of a table written outside a stream."""
         write_lines(self.spark, f"{self.path}/{TABLE_MARKER}",
                     [json.dumps({"checkpoint": None, "schema": json.loads(schema.json())})])
 
-    def versions(self, since_batch: int | None = None) -> DataFrame:
-        """All stored row versions, with their batch id, optionally from a batch on."""
-        schema = stored_schema(self.spark, self.path)
-        if schema is None:
+    def _schema(self, marker: dict | None) -> StructType:
+        if marker is None:
             raise FileNotFoundError(f"no keyed table at {self.path}")
-        full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
-        df = self.spark.read.schema(full).parquet(self.path)
+        schema = StructType.fromJson(marker["schema"])
+        return StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
+
+    def versions(self, since_batch: int | None = None) -> DataFrame:
+        """Stored row versions with their batch id.
+
+        With ``since_batch``, only the batch folders from that batch on (the
+        groups those micro-batches changed).  Otherwise the compacted base, if
+        any, plus the batches after it.
+        """
+        marker = self.marker()
+        full = self._schema(marker)
+        batches = self.spark.read.schema(full).parquet(self.path)
         if since_batch is not None:
-            df = df.where(F.col(BATCH_COLUMN) >= since_batch)
-        return df
+            return batches.where(F.col(BATCH_COLUMN) >= since_batch)
+        base = marker.get("compacted_through")
+        if base is None:
+            return batches
+        folded = self.spark.read.schema(full).parquet(f"{self.path}/_compacted/through={base}")
+        return folded.unionByName(batches.where(F.col(BATCH_COLUMN) > base))
 
     def read(self, since_batch: int | None = None) -> DataFrame:
         """The current table: one row per key, the latest version of each."""
-        versions = self.versions(since_batch)
-        order = self.order_by + [BATCH_COLUMN] if self.order_by else [BATCH_COLUMN]
-        latest = latest_per_key(versions, self.keys, order)
-        return latest.drop(BATCH_COLUMN)
+        order = self.order_by + [BATCH_COLUMN]
+        return latest_per_key(self.versions(since_batch), self.keys, order).drop(BATCH_COLUMN)
 
     def last_batch(self) -> int | None:
         """The highest batch id stored so far."""
         try:
-            row = self.versions().agg(F.max(BATCH_COLUMN)).first()
+            row = self.spark.read.schema(self._schema(self.marker())).parquet(self.path) \
+                .agg(F.max(BATCH_COLUMN)).first()
         except FileNotFoundError:
             return None
         return row[0]
 
-    def compact(self, target: str) -> KeyedTable:
-        """Fold all versions into one batch at a new location and return it."""
-        current = self.read()
-        out = KeyedTable(self.spark, target, self.keys, self.order_by)
-        out.write_batch(current, 0)
-        out.mark(current.schema)
-        return out
+    def batches_since_compaction(self) -> int:
+        last = self.last_batch()
+        if last is None:
+            return 0
+        base = (self.marker() or {}).get("compacted_through")
+        return last - (base if base is not None else -1)
+
+    def compact(self) -> None:
+        """Fold all versions up to the last batch into a new base folder."""
+        marker = self.marker()
+        last = self.last_batch()
+        if marker is None or last is None or marker.get("compacted_through") == last:
+            return
+        current = self.versions().where(F.col(BATCH_COLUMN) <= last)
+        order = self.order_by + [BATCH_COLUMN]
+        folded = latest_per_key(current, self.keys, order).withColumn(BATCH_COLUMN, F.lit(last).cast("long"))
+        folded.write.mode("overwrite").parquet(f"{self.path}/_compacted/through={last}")
+        write_lines(self.spark, f"{self.path}/{TABLE_MARKER}",
+                    [json.dumps({**marker, "compacted_through": last})])
 
 
 def upsert_stream(df: DataFrame, table: KeyedTable, checkpoint: str, *,

@@ -55,8 +55,13 @@ def test_keyed_table_replays_a_batch_idempotently(spark, tmp_path):
     table.write_batch(change, 1)
     assert_same_rows(table.read().collect(), [("a", 5), (None, 2)])
     assert_same_rows(table.read(since_batch=1).collect(), [("a", 5)])
-    compacted = table.compact(str(tmp_path / "t2"))
-    assert_same_rows(compacted.read().collect(), [("a", 5), (None, 2)])
+    table.compact()
+    assert table.marker()["compacted_through"] == 1
+    assert_same_rows(table.read().collect(), [("a", 5), (None, 2)])
+    table.write_batch(spark.createDataFrame([(None, 7)], "k STRING, v INT"), 2)
+    assert_same_rows(table.read().collect(), [("a", 5), (None, 7)])
+    assert_same_rows(table.read(since_batch=1).collect(), [("a", 5), (None, 7)])
+    assert table.batches_since_compaction() == 1
 
 
 def test_widened_schema_refuses_type_change(spark):

@@ -108,6 +108,17 @@ def test_stream_equals_backfill(spark, product):
     assert_same_rows(gold_rows(product), product.backfill().collect())
 
 
+def test_gold_compacts_its_log_and_keeps_upserting(spark, tmp_path):
+    topic = FileTopic(str(tmp_path / "topic"))
+    product = ProductPipeline(spark, SPEC, topic, ProductLocations.under(str(tmp_path / "lake")),
+                              compact_after=1)
+    for i, message in enumerate(RUN_1 + RUN_2):
+        publish(spark, topic, [message], i)
+        product.refresh()
+    assert product.gold_table().marker().get("compacted_through") is not None
+    assert_same_rows(gold_rows(product), product.backfill().collect())
+
+
 def test_gold_refuses_a_new_checkpoint_for_an_old_table(spark, product, tmp_path):
     publish(spark, product.source, RUN_1, 0)
     product.refresh()
