@@ -98,3 +98,13 @@ data_products:
     (spec,) = specs_from_yaml(text)
     assert spec.topic == "rides" and spec.enrichments == () and spec.filters == ()
     assert spec.time_window is None and spec.group_by == ("hour(pickup_time) AS pickup_hour",)
+
+
+def test_merge_statement_is_null_safe_and_ordered():
+    from rivulet.streaming.merge import merge_statement
+    sql = merge_statement("gold.trips", "changes", ["window_start", "vendor id"])
+    assert "t.`window_start` <=> s.`window_start` AND t.`vendor id` <=> s.`vendor id`" in sql
+    assert sql.endswith("WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *")
+    ordered = merge_statement("state.requests", "changes", ["request_id"], ["msg_ts", "msg_offset"])
+    assert "WHEN MATCHED AND struct(s.`msg_ts`, s.`msg_offset`) >= struct(t.`msg_ts`, t.`msg_offset`)" in ordered
+    assert " ON TRUE " in merge_statement("gold.totals", "changes", [])
