@@ -153,3 +153,16 @@ def test_bronze_widens_and_refuses_type_changes(spark, product):
 def test_unknown_step_is_refused(product):
     with pytest.raises(ValueError):
         product.refresh(["platinum"])
+
+
+def test_watermark_drops_only_what_arrives_too_late(spark, tmp_path):
+    late = RUN_2[2:]  # picked up two months before everything in run 1
+    for delay, expected_windows in ((None, 4), ("1 day", 3)):
+        topic = FileTopic(str(tmp_path / f"topic-{delay}"))
+        product = ProductPipeline(spark, SPEC, topic, ProductLocations.under(str(tmp_path / f"lake-{delay}")),
+                                  watermark_delay=delay)
+        publish(spark, topic, RUN_1, 0)
+        product.refresh()
+        publish(spark, topic, late, 7)
+        product.refresh()
+        assert product.read_gold().count() == expected_windows
