@@ -42,8 +42,8 @@ def read_lines(spark: SparkSession, path: str) -> list[str] | None:
 
 def write_lines(spark: SparkSession, path: str, lines: Sequence[str]) -> None:
     """Replace the text at ``path`` with ``lines`` (one small file)."""
-    (spark.createDataFrame([(line,) for line in lines], "value STRING")
-     .coalesce(1).write.mode("overwrite").text(path))
+    rows = spark.range(1).select(F.explode(F.array(*[F.lit(line) for line in lines])).alias("value"))
+    rows.write.mode("overwrite").text(path)
 
 
 def checkpoint_id(spark: SparkSession, checkpoint: str) -> str | None:

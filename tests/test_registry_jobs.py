@@ -1,6 +1,5 @@
 """REST-half jobs against brute-force versions computed row by row in Python."""
 
-import datetime as dt
 import json
 from collections import defaultdict
 
