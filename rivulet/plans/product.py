@@ -109,12 +109,16 @@ class ProductPipeline:
     changes totals, so late-data correction then stops at that delay.
     ``compact_after`` folds gold's log of changed rows into a new base once
     that many micro-batches have accumulated since the last fold.
+    ``max_files_per_batch`` bounds how many bronze or silver files one
+    micro-batch of silver or gold reads, so a first run over a large table
+    proceeds (and recovers) batch by batch.
     """
 
     def __init__(self, spark: SparkSession, spec: ProductSpec, source, locations: ProductLocations,
                  *, keep_payload: bool = False, state_store: str | None = ROCKSDB_PROVIDER,
                  on_gold_batch: Callable[[int], None] | None = None,
-                 watermark_delay: str | None = None, compact_after: int | None = 64) -> None:
+                 watermark_delay: str | None = None, compact_after: int | None = 64,
+                 max_files_per_batch: int | None = None) -> None:
         self.spark = spark
         self.spec = spec
         self.source = source
@@ -124,6 +128,7 @@ class ProductPipeline:
         self.on_gold_batch = on_gold_batch
         self.watermark_delay = watermark_delay
         self.compact_after = compact_after
+        self.max_files_per_batch = max_files_per_batch
 
     # -- locations -------------------------------------------------------
     def path(self, layer: str) -> str:
@@ -136,6 +141,9 @@ class ProductPipeline:
         settings = dict(PRODUCT_SQL_CONF)
         if streaming_state and self.state_store:
             settings["spark.sql.streaming.stateStore.providerClass"] = self.state_store
+            if self.state_store == ROCKSDB_PROVIDER:
+                # Commit only the changed keys per micro-batch, not a snapshot of all state.
+                settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
         return sql_conf(self.spark, settings)
 
     # -- pure layers -----------------------------------------------------
@@ -177,7 +185,8 @@ class ProductPipeline:
     def run_silver(self) -> None:
         """Append refined new bronze rows to silver; drain and stop."""
         with self._conf():
-            silver = refine(stream_append_table(self.spark, self.path("bronze")), self.spec)
+            bronze = stream_append_table(self.spark, self.path("bronze"), self.max_files_per_batch)
+            silver = refine(bronze, self.spec)
             append_stream(silver, self.path("silver"), self.checkpoint("silver"),
                           name=f"{self.spec.product_name}_silver")
 
@@ -188,7 +197,7 @@ class ProductPipeline:
     def run_gold(self) -> None:
         """Aggregate new silver rows into state and upsert changed groups."""
         with self._conf(streaming_state=True):
-            silver = stream_append_table(self.spark, self.path("silver"))
+            silver = stream_append_table(self.spark, self.path("silver"), self.max_files_per_batch)
             if self.watermark_delay:
                 if self.spec.time_window is None:
                     raise ValueError("a watermark needs a time window in the gold aggregation")

@@ -134,12 +134,15 @@ def read_append_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table)
 
 
-def stream_append_table(spark: SparkSession, table: str) -> DataFrame:
+def stream_append_table(spark: SparkSession, table: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Streaming read of an append-only table: existing rows, then new ones."""
     schema = stored_schema(spark, table)
     if schema is None:
         raise FileNotFoundError(f"no table at {table}")
-    return spark.readStream.schema(schema).parquet(table)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
+    return reader.parquet(table)
 
 
 def drain(query: StreamingQuery) -> None:
