@@ -39,6 +39,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     values = [c for c in df.columns if c not in keys]
     order = F.struct(*[F.col(c) for c in order_by])
     latest = F.max_by(F.struct(*[F.col(f"`{c}`") for c in values]), order).alias("_latest")
-    grouped = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(latest) if keys else df.agg(latest)
+    if keys:
+        grouped = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(latest)
+    else:
+        # A global aggregate yields one row even over no input; no versions means no row.
+        grouped = df.agg(latest).where(F.col("_latest").isNotNull())
     return grouped.select(*[F.col(f"`{c}`") if c in keys else F.col("_latest").getField(c).alias(c)
                             for c in df.columns])

@@ -169,3 +169,14 @@ def test_watermark_drops_only_what_arrives_too_late(spark, tmp_path):
         publish(spark, topic, late, 7)
         product.refresh()
         assert product.read_gold().count() == expected_windows
+
+
+def test_grand_totals_of_an_empty_silver_is_one_row(spark, tmp_path):
+    spec = SPEC.with_gold([], ["count(*) AS trips", "sum(fare_amount) AS total_fare"])
+    topic = FileTopic(str(tmp_path / "topic"))
+    product = ProductPipeline(spark, spec, topic, ProductLocations.under(str(tmp_path / "lake")))
+    publish(spark, topic, ["not json", '{"fare_amount": 0, "trip_distance": 1}'], 0)
+    product.refresh()
+    assert product.read_silver().count() == 0
+    assert [tuple(r) for r in product.read_gold().collect()] == [(0, None)]
+    assert [tuple(r) for r in product.gold_frame(product.read_silver()).collect()] == [(0, None)]
