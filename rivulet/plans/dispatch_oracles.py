@@ -34,7 +34,7 @@ WITH decoded AS (
   SELECT msg_partition, msg_offset, timezone('UTC', msg_ts) AS msg_ts, try(decode(value)) AS t
   FROM dispatch_messages),
 objects AS (
-  SELECT *, CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS o FROM decoded),
+  SELECT *, CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS o FROM decoded),
 bronze AS (
   SELECT msg_partition, msg_offset, msg_ts,
          {_text('request_id')}, {_text('event')}, {_text('event_time')}, {_text('vendor_id')},
@@ -72,3 +72,14 @@ SELECT time_bucket(INTERVAL 10 MINUTE, event_time, TIMESTAMP '1970-01-01') AS wi
        time_bucket(INTERVAL 10 MINUTE, event_time, TIMESTAMP '1970-01-01') + INTERVAL 10 MINUTE AS window_end,
        borough, count(*) AS cancellations, sum(quoted_fare) AS cancelled_quoted
 FROM silver WHERE event = 'cancelled' AND event_time IS NOT NULL GROUP BY ALL"""
+
+PARSE_QUALITY_SQL = DISPATCH_ROWS_SQL + f"""
+SELECT msg_partition, count(*) AS messages,
+       count(*) FILTER (WHERE request_id IS NULL AND event IS NULL AND event_time IS NULL AND vendor_id IS NULL
+                        AND rider_id IS NULL AND zone IS NULL AND priority IS NULL AND quoted_fare IS NULL
+                        AND tags IS NULL AND final_fare IS NULL) AS unreadable,
+       count(*) FILTER (WHERE request_id IS NULL) AS missing_request_id,
+       count(*) FILTER (WHERE event IS NULL) AS missing_event,
+       count(*) FILTER (WHERE event_time IS NOT NULL AND timed IS NULL) AS bad_event_time,
+       count(*) FILTER (WHERE zone IS NULL) AS missing_zone
+FROM (SELECT *, {timestamp_value('event_time')} AS timed FROM bronze) GROUP BY ALL"""

@@ -173,3 +173,45 @@ def zone_registry_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 __all__ = ["api_dated_landing", "api_endpoint_resolve", "api_fetch_failures", "api_landed_to_bronze",
            "api_raw_landing", "api_response_records", "response_items", "vehicle_registry_gold",
            "vehicle_registry_upsert", "vehicle_status_daily", "zone_registry_snapshot"]
+
+
+def api_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source: attempts, failures, last attempt, last success, and failures since that success.
+
+    Shows which endpoints have gone stale.  Only response metadata is read
+    (the bodies are needed only to tell parseable from unparseable 2xx ones).
+    """
+    resp = responses(spark, data_dir)
+    failed = fetch_failures(resp).select("response_id", F.lit(True).alias("failed"))
+    meta = resp.select("response_id", "source_name", "fetched_at").join(failed, "response_id", "left") \
+        .withColumn("failed", F.coalesce("failed", F.lit(False)))
+    last_ok = meta.groupBy("source_name").agg(
+        F.max(F.when(~F.col("failed"), F.col("fetched_at"))).alias("last_success_at"))
+    return (meta.join(last_ok, meta.source_name.eqNullSafe(last_ok.source_name), "left")
+            .drop(last_ok.source_name)
+            .groupBy("source_name").agg(
+                F.count(F.lit(1)).alias("attempts"),
+                F.count_if("failed").alias("failures"),
+                F.max("fetched_at").alias("last_attempt_at"),
+                F.max("last_success_at").alias("last_success_at"),
+                F.count_if(F.col("failed") & (F.col("last_success_at").isNull()
+                                              | (F.col("fetched_at") > F.col("last_success_at"))))
+                .alias("failures_since_success")))
+
+
+# What api_source_freshness returns, as a DuckDB statement over api_responses.
+SOURCE_FRESHNESS_SQL = """
+WITH flagged AS (
+  SELECT source_name, timezone('UTC', fetched_at) AS fetched_at,
+         NOT coalesce(status_code BETWEEN 200 AND 299
+                      AND CASE WHEN json_valid(body) THEN json_type(body) END IN ('ARRAY', 'OBJECT'), false)
+           AS failed
+  FROM api_responses),
+last_ok AS (
+  SELECT source_name, max(fetched_at) FILTER (WHERE NOT failed) AS last_success_at
+  FROM flagged GROUP BY ALL)
+SELECT source_name, count(*) AS attempts, count(*) FILTER (WHERE failed) AS failures,
+       max(fetched_at) AS last_attempt_at, max(last_success_at) AS last_success_at,
+       count(*) FILTER (WHERE failed AND (last_success_at IS NULL OR fetched_at > last_success_at))
+         AS failures_since_success
+FROM flagged LEFT JOIN last_ok USING (source_name) GROUP BY ALL"""

@@ -57,7 +57,7 @@ WITH decoded AS (
   SELECT msg_partition, msg_offset, timezone('UTC', msg_ts) AS msg_ts, try(decode(value)) AS t
   FROM trip_messages),
 objects AS (
-  SELECT *, CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS o FROM decoded),
+  SELECT *, CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS o FROM decoded),
 bronze AS (
   SELECT msg_partition, msg_offset, msg_ts,
          {_text('vendor_id')}, {_text('pickup_datetime')}, {_text('dropoff_datetime')},

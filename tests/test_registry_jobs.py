@@ -137,3 +137,18 @@ def test_endpoint_resolve(spark, case):
             landing = "/".join(p for p in (d.get("container"), d["path"], name) if p is not None)
         expected.append((e["source_name"], valid, url, landing))
     assert_same_rows(registry.api_endpoint_resolve(spark, data_dir).collect(), expected)
+
+
+def test_source_freshness(spark, case):
+    from helpers import duck_rows
+    data_dir, resps = case
+    expected = []
+    for name in {r["source_name"] for r in resps}:
+        rs = [r for r in resps if r["source_name"] == name]
+        ok = [r["fetched_at"] for r in rs if r["success"]]
+        last_ok = max(ok) if ok else None
+        expected.append((name, len(rs), sum(not r["success"] for r in rs), max(r["fetched_at"] for r in rs), last_ok,
+                         sum(not r["success"] and (last_ok is None or r["fetched_at"] > last_ok) for r in rs)))
+    got = registry.api_source_freshness(spark, data_dir).collect()
+    assert_same_rows(got, expected)
+    assert_same_rows(got, duck_rows(data_dir, registry.SOURCE_FRESHNESS_SQL))
