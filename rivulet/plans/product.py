@@ -204,10 +204,8 @@ class ProductPipeline:
                 silver = silver.withWatermark(self.spec.time_window.time_column, self.watermark_delay)
             table = KeyedTable(self.spark, self.path("gold"), self.gold_keys(silver))
             upsert_stream(aggregate(silver, self.spec), table, self.checkpoint("gold"),
-                          on_batch_written=self.on_gold_batch,
+                          on_batch_written=self.on_gold_batch, compact_after=self.compact_after,
                           name=f"{self.spec.product_name}_gold")
-            if self.compact_after and table.batches_since_compaction() > self.compact_after:
-                table.compact()
 
     def refresh(self, steps: Sequence[str] = LAYERS) -> None:
         """Run the chosen layers in bronze, silver, gold order."""
