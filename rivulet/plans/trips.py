@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rivulet.functions.payload import decode_payload, encode_json
 from rivulet.operators.rules import apply_rules
-from rivulet.plans.product import ProductLocations, ProductPipeline, ddl_schema, parse_messages
+from rivulet.plans.product import ProductLocations, ProductPipeline, ddl_schema, parse_messages, refine
 from rivulet.session import PRODUCT_SQL_CONF, new_run_dir, sql_conf
 from rivulet.sources.topics import FileTopic, topic_tables
 from rivulet.spec import ProductSpec, TimeWindow, find_spec, load_specs
@@ -84,9 +84,8 @@ def trip_duration_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_positive_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that pass the spec's filters (positive fare and distance)."""
     spec = trip_spec(spark, data_dir)
-    p = pipeline(spark, data_dir, spec, "trip_positive_filter")
     with sql_conf(spark, PRODUCT_SQL_CONF):
-        silver = p.silver_frame(parsed_messages(spark, data_dir, spec))
+        silver = refine(parsed_messages(spark, data_dir, spec), spec)
         return silver.select(*MESSAGE_KEY, "fare_amount", "trip_distance")
 
 
