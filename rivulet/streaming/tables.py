@@ -90,6 +90,10 @@ def widened_schema(old: StructType | None, new: StructType) -> StructType:
     return StructType(fields)
 
 
+def _columns(schema: StructType) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
 def prepare_run(spark: SparkSession, table: str, checkpoint: str, schema: StructType):
     """Check that table and checkpoint belong together; return (marker, widened schema).
 
@@ -280,13 +284,19 @@ def upsert_stream(df: DataFrame, table: KeyedTable, checkpoint: str, *,
     the last message per key).  ``on_batch_written`` runs after a batch is
     stored and before the checkpoint commits it.  The table is created by the
     first batch; a table without its checkpoint, or the reverse, is refused
-    instead of being rebuilt from one batch of changes.  Once more than
-    ``compact_after`` micro-batches have accumulated since the last fold, the
+    instead of being rebuilt from one batch of changes, and so are rows whose
+    columns changed (new keys or measures need a full refresh into new
+    locations).  Once more than ``compact_after`` micro-batches have accumulated since the last fold, the
     table's log is folded after the stream stops.
     """
     spark = df.sparkSession
     shaped = prepare(df) if prepare else df
     marker, schema = prepare_run(spark, table.path, checkpoint, shaped.schema)
+    if marker is not None and _columns(StructType.fromJson(marker["schema"])) != _columns(shaped.schema):
+        # Keys or measures changed: the aggregate state in the checkpoint no
+        # longer fits, and old rows would mix two definitions.
+        raise SchemaChangeRefused(
+            f"the rows of {table.path} changed shape; run a full refresh into new locations")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(prepare(batch) if prepare else batch, batch_id)

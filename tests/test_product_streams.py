@@ -180,3 +180,15 @@ def test_grand_totals_of_an_empty_silver_is_one_row(spark, tmp_path):
     assert product.read_silver().count() == 0
     assert [tuple(r) for r in product.read_gold().collect()] == [(0, None)]
     assert [tuple(r) for r in product.gold_frame(product.read_silver()).collect()] == [(0, None)]
+
+
+def test_changing_gold_measures_needs_a_full_refresh(spark, product):
+    publish(spark, product.source, RUN_1, 0)
+    product.refresh()
+    changed = SPEC.with_gold(SPEC.group_by, SPEC.expressions + ("count(*) AS trips",), SPEC.time_window)
+    with pytest.raises(SchemaChangeRefused):
+        ProductPipeline(spark, changed, product.source, product.locations).refresh(["gold"])
+    rebuilt = SPEC.with_gold(SPEC.group_by, changed.expressions, SPEC.time_window, gold_table="gold.trips_v2")
+    fresh = ProductPipeline(spark, rebuilt, product.source, product.locations)
+    fresh.refresh(["gold"])
+    assert "trips" in fresh.read_gold().columns
