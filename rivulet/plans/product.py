@@ -57,6 +57,20 @@ def parse_messages(messages: DataFrame, schema: StructType | str,
     return messages.select(*keep, parsed)
 
 
+def spread_thin_input(messages: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer partitions than there are task slots.
+
+    A topic stored as a few large files (one Parquet row group each) scans
+    as a few tasks, and JSON parsing, the costly step, would run on those
+    alone.  An input that already splits into enough partitions, as any large
+    topic does, is left as it is, so no shuffle is added at scale.
+    """
+    slots = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < slots:
+        return messages.repartition(slots)
+    return messages
+
+
 def refine(bronze: DataFrame, spec: ProductSpec) -> DataFrame:
     """Silver rows: transformations, then enrichments, then filters."""
     df = apply_rules(bronze, spec.transformations)
@@ -166,13 +180,13 @@ class ProductPipeline:
         """Gold computed in one batch plan over the whole topic (no state)."""
         with self._conf():
             msgs = self.source.read_batch(self.spark) if messages is None else messages
-            return aggregate(refine(self.bronze_frame(msgs), self.spec), self.spec)
+            return aggregate(refine(self.bronze_frame(spread_thin_input(msgs)), self.spec), self.spec)
 
     def silver_backfill(self, messages: DataFrame | None = None) -> DataFrame:
         """Silver computed in one batch plan over the whole topic."""
         with self._conf():
             msgs = self.source.read_batch(self.spark) if messages is None else messages
-            return refine(self.bronze_frame(msgs), self.spec)
+            return refine(self.bronze_frame(spread_thin_input(msgs)), self.spec)
 
     # -- streaming layers ------------------------------------------------
     def run_bronze(self) -> None:

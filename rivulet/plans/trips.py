@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rivulet.functions.payload import decode_payload, encode_json
 from rivulet.operators.rules import apply_rules
-from rivulet.plans.product import ProductLocations, ProductPipeline, ddl_schema, parse_messages, refine
+from rivulet.plans.product import (
+    ProductLocations,
+    ProductPipeline,
+    ddl_schema,
+    parse_messages,
+    refine,
+    spread_thin_input,
+)
 from rivulet.session import PRODUCT_SQL_CONF, new_run_dir, sql_conf
 from rivulet.sources.topics import FileTopic, topic_tables
 from rivulet.spec import ProductSpec, TimeWindow, find_spec, load_specs
@@ -48,7 +55,7 @@ def messages(spark: SparkSession, data_dir: str, topic: str = "trips") -> DataFr
 def parsed_messages(spark: SparkSession, data_dir: str, spec: ProductSpec,
                     keep=MESSAGE_KEY) -> DataFrame:
     """Each message with its position and its payload parsed by the bronze DDL."""
-    return parse_messages(messages(spark, data_dir, spec.topic),
+    return parse_messages(spread_thin_input(messages(spark, data_dir, spec.topic)),
                           ddl_schema(spark, spec.bronze_ddl), keep)
 
 

@@ -3,7 +3,7 @@
 import urllib.request
 
 from rivulet.plans import trips
-from rivulet.plans.product import refine
+from rivulet.plans.product import ddl_schema, parse_messages, refine
 from rivulet.session import PRODUCT_SQL_CONF, sql_conf
 from rivulet.sources.rest import FetchPolicy, fetch_url
 
@@ -17,13 +17,18 @@ def test_layers_shuffle_only_in_the_gold_aggregate(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     spec = trips.trip_spec(spark, data_dir)
     with sql_conf(spark, PRODUCT_SQL_CONF):
-        bronze = trips.parsed_messages(spark, data_dir, spec, keep=())
+        # As the bronze stream builds it: the payload parsed where it is read.
+        bronze = parse_messages(trips.messages(spark, data_dir), ddl_schema(spark, spec.bronze_ddl))
         silver = refine(bronze, spec)
     gold = trips.trip_window_metrics_batch(spark, data_dir)
     for layer in (bronze, silver):
         assert "Exchange" not in plan_of(spark, layer)
     gold_plan = plan_of(spark, gold)
-    assert gold_plan.count("Exchange (") == 1
+    # One exchange for the aggregate, plus one round-robin spread because each
+    # test table is a single row group (a thin input).
+    assert gold_plan.count("hashpartitioning(") == 1
+    assert gold_plan.count("RoundRobinPartitioning(") == 1
+    assert gold_plan.count("Exchange (") == 2
     assert gold_plan.count("HashAggregate (") == 2
     assert "ReadSchema: struct<value:binary>" in gold_plan
     for plan in (plan_of(spark, bronze), plan_of(spark, silver), gold_plan):
