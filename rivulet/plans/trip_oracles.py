@@ -54,15 +54,16 @@ def timestamp_value(text: str) -> str:
 # Every trip message with its position, broker time (UTC) and parsed fields.
 TRIP_ROWS_SQL = f"""
 WITH decoded AS (
-  SELECT msg_partition, msg_offset, timezone('UTC', msg_ts) AS msg_ts, try(decode(value)) AS t
+  SELECT msg_partition, msg_offset, timezone('UTC', msg_ts) AS msg_ts, value, try(decode(value)) AS t
   FROM trip_messages),
 objects AS (
   SELECT *, CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS o FROM decoded),
 bronze AS (
-  SELECT msg_partition, msg_offset, msg_ts,
+  SELECT msg_partition, msg_offset, msg_ts, value,
          {_text('vendor_id')}, {_text('pickup_datetime')}, {_text('dropoff_datetime')},
          {_int('passenger_count')}, {_double('trip_distance')}, {_int('rate_code_id')},
-         {_int('payment_type')}, {_double('fare_amount')}, {_double('tip_amount')}
+         {_int('payment_type')}, {_double('fare_amount')}, {_double('tip_amount')},
+         {_text('vehicle_id')}, {_int('pickup_zone')}
   FROM objects),
 timed AS (
   SELECT * REPLACE ({timestamp_value('pickup_datetime')} AS pickup_datetime,
@@ -180,3 +181,8 @@ FROM bronze WHERE fare_amount * 2 + 1 > 1 GROUP BY ALL"""
 HOURLY_DISTANCE_SQL = TRIP_ROWS_SQL + """
 SELECT CAST(hour(pickup_datetime) AS INTEGER) AS "hour(pickup_datetime)", avg(trip_distance) AS avg_distance
 FROM timed GROUP BY ALL"""
+
+BRONZE_WITH_PAYLOAD_SQL = TRIP_ROWS_SQL + """
+SELECT msg_partition, msg_offset, msg_ts, value, vendor_id, pickup_datetime, dropoff_datetime, passenger_count,
+       trip_distance, rate_code_id, payment_type, fare_amount, tip_amount
+FROM bronze"""

@@ -28,6 +28,8 @@ def _norm(v):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, Decimal):
         return float(v)
     if isinstance(v, dict):
