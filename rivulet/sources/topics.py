@@ -55,6 +55,46 @@ class FileTopic:
         messages.select(*cols).write.mode("append").parquet(self.folder)
 
 
+@dataclass(frozen=True)
+class TextTopic:
+    """Messages as lines of text files under ``folder`` (JSON lines, landed files).
+
+    Each line is one message payload; the envelope columns other than
+    ``value`` read NULL.  ``recursive`` also reads files in subfolders, such
+    as a dated landing zone.
+    """
+
+    folder: str
+    recursive: bool = False
+    max_files_per_trigger: int | None = None
+
+    def _options(self) -> dict[str, str]:
+        opts = {}
+        if self.recursive:
+            opts["recursiveFileLookup"] = "true"
+        if self.max_files_per_trigger:
+            opts["maxFilesPerTrigger"] = str(self.max_files_per_trigger)
+        return opts
+
+    @staticmethod
+    def _envelope(lines: DataFrame) -> DataFrame:
+        return lines.select(
+            F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("msg_partition"),
+            F.lit(None).cast("bigint").alias("msg_offset"), F.lit(None).cast("timestamp").alias("msg_ts"),
+            F.lit(None).cast("binary").alias("msg_key"), F.col("value").cast("binary").alias("value"))
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        return self._envelope(spark.readStream.options(**self._options()).text(self.folder))
+
+    def read_batch(self, spark: SparkSession) -> DataFrame:
+        opts = {k: v for k, v in self._options().items() if k != "maxFilesPerTrigger"}
+        return self._envelope(spark.read.options(**opts).text(self.folder))
+
+    def publish(self, messages: DataFrame) -> None:
+        """Append messages (a ``value`` column) as lines of new text files."""
+        messages.select(F.col("value").cast("string")).write.mode("append").text(self.folder)
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic read with Spark's Kafka connector.

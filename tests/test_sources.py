@@ -51,3 +51,19 @@ def test_fetch_reads_file_urls_and_reports_missing_ones(tmp_path):
     assert status == 200 and text == '[{"zone_id": 1}]'
     status, _, text = fetch_url((tmp_path / "missing.json").as_uri(), FetchPolicy(timeout_s=5))
     assert status is None and text
+
+
+def test_product_over_a_text_topic(spark, tmp_path):
+    from test_product_streams import RUN_1, RUN_2, SPEC
+
+    from rivulet.plans.product import ProductLocations, ProductPipeline
+    from rivulet.sources.topics import TextTopic
+
+    topic = TextTopic(str(tmp_path / "lines"))
+    product = ProductPipeline(spark, SPEC, topic, ProductLocations.under(str(tmp_path / "lake")))
+    topic.publish(spark.createDataFrame([(m,) for m in RUN_1], "value STRING"))
+    product.refresh()
+    topic.publish(spark.createDataFrame([(m,) for m in RUN_2], "value STRING"))
+    product.refresh()
+    assert product.read_bronze().count() == len(RUN_1) + len(RUN_2)
+    assert_same_rows(product.read_gold().collect(), product.backfill().collect())
