@@ -125,7 +125,9 @@ class ProductPipeline:
     that many micro-batches have accumulated since the last fold.
     ``max_files_per_batch`` bounds how many bronze or silver files one
     micro-batch of silver or gold reads, so a first run over a large table
-    proceeds (and recovers) batch by batch.
+    proceeds (and recovers) batch by batch.  ``on_gold_batch`` is called with
+    each gold micro-batch id after its rows are stored and before the
+    checkpoint commits it, for monitoring or for exercising recovery.
     """
 
     def __init__(self, spark: SparkSession, spec: ProductSpec, source, locations: ProductLocations,
