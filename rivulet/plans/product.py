@@ -223,6 +223,22 @@ class ProductPipeline:
                           on_batch_written=self.on_gold_batch, compact_after=self.compact_after,
                           name=f"{self.spec.product_name}_gold")
 
+    def rebuild_gold(self, gold_table: str, spec: ProductSpec | None = None) -> ProductPipeline:
+        """Rebuild gold from all of silver into a new table and checkpoint.
+
+        Use after changing keys, window or measures: the old gold table and
+        its checkpoint stay as they are, and silver is read from its start.
+        ``spec`` carries the new aggregation (default: this product's).
+        """
+        base = spec or self.spec
+        rebuilt_spec = base.with_gold(base.group_by, base.expressions, base.time_window, gold_table=gold_table)
+        rebuilt = ProductPipeline(self.spark, rebuilt_spec, self.source, self.locations,
+                                  keep_payload=self.keep_payload, state_store=self.state_store,
+                                  watermark_delay=self.watermark_delay, compact_after=self.compact_after,
+                                  max_files_per_batch=self.max_files_per_batch)
+        rebuilt.refresh(["gold"])
+        return rebuilt
+
     def refresh(self, steps: Sequence[str] = LAYERS) -> None:
         """Run the chosen layers in bronze, silver, gold order."""
         unknown = set(steps) - set(LAYERS)

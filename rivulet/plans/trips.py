@@ -136,14 +136,9 @@ def trip_product_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_gold_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild gold from all of an existing silver into new table and checkpoint folders."""
-    spec = trip_spec(spark, data_dir)
-    p = pipeline(spark, data_dir, spec, "trip_gold_full_refresh")
+    p = pipeline(spark, data_dir, trip_spec(spark, data_dir), "trip_gold_full_refresh")
     p.refresh()
-    rebuilt = ProductPipeline(spark, spec.with_gold(spec.group_by, spec.expressions, spec.time_window,
-                                                    gold_table="gold.trip_metrics_rebuilt"),
-                              p.source, p.locations)
-    rebuilt.refresh(["gold"])
-    return rebuilt.read_gold()
+    return p.rebuild_gold("gold.trip_metrics_rebuilt").read_gold()
 
 
 def trip_gold_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,7 +188,6 @@ def test_changing_gold_measures_needs_a_full_refresh(spark, product):
     changed = SPEC.with_gold(SPEC.group_by, SPEC.expressions + ("count(*) AS trips",), SPEC.time_window)
     with pytest.raises(SchemaChangeRefused):
         ProductPipeline(spark, changed, product.source, product.locations).refresh(["gold"])
-    rebuilt = SPEC.with_gold(SPEC.group_by, changed.expressions, SPEC.time_window, gold_table="gold.trips_v2")
-    fresh = ProductPipeline(spark, rebuilt, product.source, product.locations)
-    fresh.refresh(["gold"])
+    fresh = product.rebuild_gold("gold.trips_v2", changed)
     assert "trips" in fresh.read_gold().columns
+    assert_same_rows(fresh.read_gold().collect(), fresh.backfill().collect())
