@@ -108,3 +108,12 @@ def test_merge_statement_is_null_safe_and_ordered():
     ordered = merge_statement("state.requests", "changes", ["request_id"], ["msg_ts", "msg_offset"])
     assert "WHEN MATCHED AND struct(s.`msg_ts`, s.`msg_offset`) >= struct(t.`msg_ts`, t.`msg_offset`)" in ordered
     assert " ON TRUE " in merge_statement("gold.totals", "changes", [])
+
+
+def test_month_windows_are_refused(spark):
+    import datetime as dt
+
+    from rivulet.spec import TimeWindow
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 1), 1)], "t TIMESTAMP, x INT")
+    with pytest.raises(Exception, match="(?i)month"):
+        rollup(df, [], ["count(*) AS n"], TimeWindow("t", "1 month")).collect()
