@@ -13,6 +13,7 @@ printed.
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,7 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> ProductPipeline:
     args = parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = spark or SparkSession.builder.appName(f"rivulet-{args.product}").getOrCreate()
     spec = find_spec(read_specs(spark, args.specs), args.product)
     if args.topic_folder:

@@ -17,6 +17,7 @@ micro-batch changes.  Layers share only tables.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -36,6 +37,8 @@ from rivulet.streaming.tables import (
     upsert_stream,
 )
 
+log = logging.getLogger(__name__)
+
 LAYERS = ("bronze", "silver", "gold")
 ENVELOPE_KEPT = ("msg_partition", "msg_offset", "msg_ts", "value")
 
@@ -246,6 +249,7 @@ class ProductPipeline:
             raise ValueError(f"unknown steps {sorted(unknown)}; choose from {LAYERS}")
         for layer in LAYERS:
             if layer in steps:
+                log.info("refreshing %s of %s into %s", layer, self.spec.product_name, self.path(layer))
                 getattr(self, f"run_{layer}")()
 
     # -- reads -----------------------------------------------------------

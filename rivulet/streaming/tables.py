@@ -1,8 +1,9 @@
 """Tables written by streams: append-only tables and keyed (upserted) tables.
 
 Both are folders of Parquet files under a path.  Beside the data each table
-keeps two small hidden text files: the id of the checkpoint it belongs to, and
-its current schema.  A checkpoint and its table form one unit; pairing a table
+keeps one small hidden marker: the id of the checkpoint it belongs to, its
+current schema, and for keyed tables the micro-batch its log was last folded
+through.  A checkpoint and its table form one unit; pairing a table
 with another checkpoint would make the file sink skip batch ids it has already
 seen, or rebuild gold from one batch of changes, so the pairing is checked
 before every run.
@@ -11,6 +12,7 @@ before every run.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -20,6 +22,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from rivulet.operators.upsert import latest_per_key
 
+log = logging.getLogger(__name__)
+
 TABLE_MARKER = "_rivulet_table"
 BATCH_COLUMN = "batch_id"
 
@@ -155,6 +159,9 @@ def drain(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {error}")
+    progress = query.recentProgress
+    rows = sum(p.get("numInputRows", 0) for p in progress)
+    log.info("query %s drained: %d micro-batches, %d input rows", query.name or query.id, len(progress), rows)
 
 
 def append_stream(df: DataFrame, table: str, checkpoint: str, name: str | None = None) -> None:
@@ -268,6 +275,7 @@ class KeyedTable:
         current = self.versions().where(F.col(BATCH_COLUMN) <= last)
         order = self.order_by + [BATCH_COLUMN]
         folded = latest_per_key(current, self.keys, order).withColumn(BATCH_COLUMN, F.lit(last).cast("long"))
+        log.info("folding %s through micro-batch %d", self.path, last)
         folded.write.mode("overwrite").parquet(f"{self.path}/_compacted/through={last}")
         write_lines(self.spark, f"{self.path}/{TABLE_MARKER}",
                     [json.dumps({**marker, "compacted_through": last})])
@@ -300,6 +308,7 @@ def upsert_stream(df: DataFrame, table: KeyedTable, checkpoint: str, *,
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(prepare(batch) if prepare else batch, batch_id)
+        log.info("stored micro-batch %d of %s", batch_id, table.path)
         if on_batch_written is not None:
             on_batch_written(batch_id)
 

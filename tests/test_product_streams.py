@@ -191,3 +191,12 @@ def test_changing_gold_measures_needs_a_full_refresh(spark, product):
     fresh = product.rebuild_gold("gold.trips_v2", changed)
     assert "trips" in fresh.read_gold().columns
     assert_same_rows(fresh.read_gold().collect(), fresh.backfill().collect())
+
+
+def test_refresh_logs_its_layers_and_batches(spark, product, caplog):
+    import logging
+    publish(spark, product.source, RUN_1, 0)
+    with caplog.at_level(logging.INFO, logger="rivulet"):
+        product.refresh()
+    text = caplog.text
+    assert "refreshing gold of trips" in text and "stored micro-batch 0" in text and "drained" in text
