@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rivulet.functions.payload import ENVELOPE_DDL
@@ -22,12 +23,17 @@ class FileTopic:
 
     ``glob`` narrows the files read (a file stream needs a folder, so a single
     file is read as its folder plus a glob).  ``max_files_per_trigger`` bounds
-    each micro-batch; a drained run then takes several batches.
+    each micro-batch; a drained run then takes several batches.  With
+    ``spread_thin`` (the default), a topic whose files scan as fewer
+    partitions than there are task slots when a stream starts is spread
+    round-robin before parsing, so a few large files do not parse in a few
+    tasks; a topic of many files is read as it is.
     """
 
     folder: str
     glob: str | None = None
     max_files_per_trigger: int | None = None
+    spread_thin: bool = True
 
     @classmethod
     def from_file(cls, path: str) -> FileTopic:
@@ -44,7 +50,17 @@ class FileTopic:
         reader = spark.readStream.schema(ENVELOPE_DDL).options(**self._options())
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
-        return reader.parquet(self.folder)
+        stream = reader.parquet(self.folder)
+        slots = spark.sparkContext.defaultParallelism
+        if self.spread_thin and 0 < self._current_partitions(spark) < slots:
+            return stream.repartition(slots)
+        return stream
+
+    def _current_partitions(self, spark: SparkSession) -> int:
+        try:
+            return self.read_batch(spark).rdd.getNumPartitions()
+        except AnalysisException:
+            return 0
 
     def read_batch(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(ENVELOPE_DDL).options(**self._options()).parquet(self.folder)
