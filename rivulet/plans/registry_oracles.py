@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from rivulet.plans.trip_oracles import double_value, int_value, text_value, timestamp_value
 
-_BOOL = "CASE WHEN json_type(o, '$.wheelchair') = 'BOOLEAN' THEN CAST(json_extract_string(o, '$.wheelchair') AS BOOLEAN) END"
+_BOOL = ("CASE WHEN json_type(o, '$.wheelchair') = 'BOOLEAN' "
+         "THEN CAST(json_extract_string(o, '$.wheelchair') AS BOOLEAN) END")
 _CENTROID = (f"CASE WHEN json_type(o, '$.centroid') = 'OBJECT' THEN struct_pack("
              f"lat := {double_value('centroid.lat')}, lon := {double_value('centroid.lon')}) END")
 RECORD_COLUMNS = (
