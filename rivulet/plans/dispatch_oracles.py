@@ -83,3 +83,13 @@ SELECT msg_partition, count(*) AS messages,
        count(*) FILTER (WHERE event_time IS NOT NULL AND timed IS NULL) AS bad_event_time,
        count(*) FILTER (WHERE zone IS NULL) AS missing_zone
 FROM (SELECT *, {timestamp_value('event_time')} AS timed FROM bronze) GROUP BY ALL"""
+
+EVENT_FUNNEL_SQL = DISPATCH_ROWS_SQL + """
+SELECT borough, CAST(event_time AS DATE) AS event_day,
+       count(*) FILTER (WHERE event = 'requested') AS requested,
+       count(*) FILTER (WHERE event = 'assigned') AS assigned,
+       count(*) FILTER (WHERE event = 'completed') AS completed,
+       count(*) FILTER (WHERE event = 'cancelled') AS cancelled,
+       count(*) FILTER (WHERE event = 'completed') / nullif(count(*) FILTER (WHERE event = 'requested'), 0)
+         AS completion_rate
+FROM silver WHERE event IS NOT NULL GROUP BY ALL"""
