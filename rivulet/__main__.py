@@ -4,7 +4,8 @@
         --root s3://lake/products/trip_metrics --topic-folder s3://lake/topics/trips --step bronze
 
 ``--specs`` is a ``product_specs`` Parquet table or a YAML file with
-``data_products``; the first spec with the product's name wins.  ``--step``
+``data_products``; ``--config-dir`` instead reads ``<folder>/<product>.yml``.
+The first spec with the product's name wins.  ``--step``
 runs one layer (bronze, silver or gold) or ``all`` of them in order.  Kafka
 connector options come from ``--kafka-option key=value`` and are never
 printed.
@@ -32,7 +33,9 @@ def read_specs(spark: SparkSession, location: str) -> list[ProductSpec]:
 
 def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="rivulet", description="Refresh a data product from its spec.")
-    parser.add_argument("--specs", required=True, help="product_specs Parquet table or YAML file")
+    specs = parser.add_mutually_exclusive_group(required=True)
+    specs.add_argument("--specs", help="product_specs Parquet table or YAML file")
+    specs.add_argument("--config-dir", help="folder holding <product>.yml with data_products")
     parser.add_argument("--product", required=True)
     parser.add_argument("--root", required=True, help="folder for the product's tables and checkpoints")
     parser.add_argument("--step", default="all", choices=[*LAYERS, "all"])
@@ -50,7 +53,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = spark or SparkSession.builder.appName(f"rivulet-{args.product}").getOrCreate()
-    spec = find_spec(read_specs(spark, args.specs), args.product)
+    location = args.specs or f"{args.config_dir.rstrip('/')}/{args.product}.yml"
+    spec = find_spec(read_specs(spark, location), args.product)
     if args.topic_folder:
         source = FileTopic(args.topic_folder, glob=args.topic_glob)
     else:

@@ -41,3 +41,8 @@ data_products:
     gold = pipeline.read_gold()
     assert gold.columns == ["pickup_hour", "trips"]
     assert sum(r.trips for r in gold.collect()) == trips.messages(spark, data_dir).count()
+    (tmp_path / "hourly.yml").write_text(spec_file.read_text())
+    again = main(["--config-dir", str(tmp_path), "--product", "hourly", "--root", str(tmp_path / "h2"),
+                  "--topic-folder", data_dir, "--topic-glob", "trip_messages.parquet", "--step", "bronze"],
+                 spark=spark)
+    assert again.read_bronze().count() == trips.messages(spark, data_dir).count()
