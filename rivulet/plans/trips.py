@@ -43,9 +43,12 @@ def trip_spec(spark: SparkSession, data_dir: str) -> ProductSpec:
 def pipeline(spark: SparkSession, data_dir: str, spec: ProductSpec, run_name: str,
              root: str | None = None, **options) -> ProductPipeline:
     """A pipeline for ``spec`` over the folder's topic, writing under a fresh root."""
+    topics = topic_tables(data_dir)
+    if spec.topic not in topics:
+        raise ValueError(f"product {spec.product_name!r} reads topic {spec.topic!r}; "
+                         f"{data_dir} holds {sorted(topics)}")
     root = root or new_run_dir(spark, run_name)
-    return ProductPipeline(spark, spec, topic_tables(data_dir)[spec.topic],
-                           ProductLocations.under(root), **options)
+    return ProductPipeline(spark, spec, topics[spec.topic], ProductLocations.under(root), **options)
 
 
 def messages(spark: SparkSession, data_dir: str, topic: str = "trips") -> DataFrame:

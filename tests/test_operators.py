@@ -117,3 +117,10 @@ def test_month_windows_are_refused(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 3, 1), 1)], "t TIMESTAMP, x INT")
     with pytest.raises(Exception, match="(?i)month"):
         rollup(df, [], ["count(*) AS n"], TimeWindow("t", "1 month")).collect()
+
+
+def test_unknown_topic_is_named_in_the_error(spark, data_root):
+    from rivulet.plans.trips import pipeline
+    spec = ProductSpec("p", "payments", "a INT")
+    with pytest.raises(ValueError, match="payments"):
+        pipeline(spark, f"{data_root}/sf0.001", spec, "p")
