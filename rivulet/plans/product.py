@@ -108,7 +108,8 @@ class ProductLocations:
         return f"{self.tables}/{name.replace('.', '/')}"
 
     def checkpoint(self, name: str) -> str:
-        tail = name.strip("/").replace(":", "").replace(".", "/")
+        """The checkpoint folder of a table: its name (or path, without scheme) under ``checkpoints``."""
+        tail = name.split("://", 1)[-1].strip("/").replace(":", "").replace(".", "/")
         return f"{self.checkpoints}/{tail}"
 
 

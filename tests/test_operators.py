@@ -124,3 +124,12 @@ def test_unknown_topic_is_named_in_the_error(spark, data_root):
     spec = ProductSpec("p", "payments", "a INT")
     with pytest.raises(ValueError, match="payments"):
         pipeline(spark, f"{data_root}/sf0.001", spec, "p")
+
+
+def test_locations_of_names_and_paths():
+    from rivulet.plans.product import ProductLocations
+    where = ProductLocations.under("s3://lake/p")
+    assert where.table("gold.trips") == "s3://lake/p/tables/gold/trips"
+    assert where.table("s3://other/gold_trips") == "s3://other/gold_trips"
+    assert where.checkpoint("gold.trips") == "s3://lake/p/checkpoints/gold/trips"
+    assert where.checkpoint("s3://other/gold_trips") == "s3://lake/p/checkpoints/other/gold_trips"
