@@ -6,6 +6,7 @@ and, in a second run, a late message with a numeric vendor, a mistyped and an
 undeclared field.
 """
 
+import dataclasses
 import datetime as dt
 
 import pytest
@@ -139,7 +140,7 @@ def test_gold_refuses_a_checkpoint_without_its_table(spark, product, tmp_path):
 
 
 def test_bronze_widens_and_refuses_type_changes(spark, product):
-    narrow = SPEC.__class__(**{**SPEC.__dict__, "bronze_ddl": TRIP_DDL.replace(", tip_amount DOUBLE", "")})
+    narrow = dataclasses.replace(SPEC, bronze_ddl=TRIP_DDL.replace(", tip_amount DOUBLE", ""))
     publish(spark, product.source, RUN_1, 0)
     ProductPipeline(spark, narrow, product.source, product.locations).refresh(["bronze"])
     publish(spark, product.source, RUN_2, 7)
@@ -147,8 +148,7 @@ def test_bronze_widens_and_refuses_type_changes(spark, product):
     bronze = product.read_bronze()
     assert bronze.columns[-1] == "tip_amount"
     assert sorted(r.tip_amount for r in bronze.where("tip_amount IS NOT NULL").collect()) == [0.0, 1.0, 4.0]
-    retyped = SPEC.__class__(**{**SPEC.__dict__,
-                                "bronze_ddl": TRIP_DDL.replace("passenger_count INT", "passenger_count STRING")})
+    retyped = dataclasses.replace(SPEC, bronze_ddl=TRIP_DDL.replace("passenger_count INT", "passenger_count STRING"))
     with pytest.raises(SchemaChangeRefused):
         ProductPipeline(spark, retyped, product.source, product.locations).refresh(["bronze"])
 
