@@ -33,7 +33,8 @@ def spec_product_run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in names:
         gold = run_product(spark, data_dir, name, root=f"{root}/{name}")
         golds.append(gold.select(F.lit(name).alias("product_name"),
-                                 F.to_json(F.struct(*[F.col(f"`{c}`") for c in gold.columns])).alias("gold_row")))
+                                 F.to_json(F.struct(*[F.col(f"`{c}`") for c in gold.columns]),
+                                           {"ignoreNullFields": "false"}).alias("gold_row")))
     return reduce(DataFrame.unionByName, golds)
 
 
