@@ -9,6 +9,9 @@ lands REST responses listed in an endpoint manifest and refines them the same
 way.
 """
 
-from rivulet.spec import ProductSpec, TimeWindow, find_spec, load_specs
+from rivulet.plans.product import ProductLocations, ProductPipeline
+from rivulet.sources.topics import FileTopic, KafkaTopic, TextTopic
+from rivulet.spec import ProductSpec, TimeWindow, find_spec, load_specs, specs_from_yaml
 
-__all__ = ["ProductSpec", "TimeWindow", "find_spec", "load_specs"]
+__all__ = ["FileTopic", "KafkaTopic", "ProductLocations", "ProductPipeline", "ProductSpec", "TextTopic",
+           "TimeWindow", "find_spec", "load_specs", "specs_from_yaml"]
