@@ -242,7 +242,9 @@ class PairModel:
 
 def slices(files: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """Each value of a sorted array with its first and last position."""
-    starts = np.flatnonzero(np.concatenate([[True], files[1:] != files[:-1]])) if len(files) else np.zeros(0, int)
+    if not len(files):
+        return
+    starts = np.flatnonzero(np.concatenate([[True], files[1:] != files[:-1]]))
     for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(files)], strict=True):
         yield int(files[a]), a, b
 
