@@ -6,7 +6,7 @@ whole-stage code generation on both batch and streaming plans.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, functions as F, types as T
 from pyspark.sql.types import DataType, StructType
 
 # Envelope of a message as a broker hands it over; Kafka's own columns are
@@ -15,6 +15,10 @@ ENVELOPE_DDL = ("topic STRING, msg_partition INT, msg_offset BIGINT, msg_ts TIME
                 "msg_key BINARY, value BINARY")
 
 
+# What Spark's parser allows beyond the JSON standard is turned off.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def payload_text(value: Column) -> Column:
     """The payload bytes reinterpreted as text, without any repair."""
     return value.cast("string")
@@ -37,7 +41,12 @@ def parse_payload(value: Column, schema: StructType | DataType | str) -> Column:
     fields are all NULL.
     """
     text = payload_text(value)
-    return F.when(F.is_valid_utf8(text), F.from_json(text, schema))
+    # A payload is one JSON value if an array of it and one more object has two
+    # elements.  Anything else, such as text after the object, fails the parse.
+    kind = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(kind), STRICT_JSON)
+    one = F.transform(F.array(both), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
+    return F.when(F.is_valid_utf8(text), one[0])
 
 
 def encode_json(*cols: Column | str) -> Column:

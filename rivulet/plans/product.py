@@ -60,20 +60,6 @@ def parse_messages(messages: DataFrame, schema: StructType | str,
     return messages.select(*keep, parsed)
 
 
-def spread_thin_input(messages: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer partitions than there are task slots.
-
-    A topic stored as a few large files (one Parquet row group each) scans
-    as a few tasks, and JSON parsing, the costly step, would run on those
-    alone.  An input that already splits into enough partitions, as any large
-    topic does, is left as it is, so no shuffle is added at scale.
-    """
-    slots = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < slots:
-        return messages.repartition(slots)
-    return messages
-
-
 def refine(bronze: DataFrame, spec: ProductSpec) -> DataFrame:
     """Silver rows: transformations, then enrichments, then filters."""
     df = apply_rules(bronze, spec.transformations)
@@ -125,8 +111,7 @@ class ProductPipeline:
     default) bounds gold's state by the window's time column: rows arriving
     later than the delay behind the latest event time seen are dropped, which
     changes totals, so late-data correction then stops at that delay.
-    ``compact_after`` folds gold's log of changed rows into a new base once
-    that many micro-batches have accumulated since the last fold.
+    ``gold_table().compact()`` folds gold's log of changed rows into a new base.
     ``max_files_per_batch`` bounds how many bronze or silver files one
     micro-batch of silver or gold reads, so a first run over a large table
     proceeds (and recovers) batch by batch.  ``on_gold_batch`` is called with
@@ -137,7 +122,7 @@ class ProductPipeline:
     def __init__(self, spark: SparkSession, spec: ProductSpec, source, locations: ProductLocations,
                  *, keep_payload: bool = False, state_store: str | None = ROCKSDB_PROVIDER,
                  on_gold_batch: Callable[[int], None] | None = None,
-                 watermark_delay: str | None = None, compact_after: int | None = 64,
+                 watermark_delay: str | None = None,
                  max_files_per_batch: int | None = None) -> None:
         self.spark = spark
         self.spec = spec
@@ -147,7 +132,6 @@ class ProductPipeline:
         self.state_store = state_store
         self.on_gold_batch = on_gold_batch
         self.watermark_delay = watermark_delay
-        self.compact_after = compact_after
         self.max_files_per_batch = max_files_per_batch
 
     # -- locations -------------------------------------------------------
@@ -186,13 +170,13 @@ class ProductPipeline:
         """Gold computed in one batch plan over the whole topic (no state)."""
         with self._conf():
             msgs = self.source.read_batch(self.spark) if messages is None else messages
-            return aggregate(refine(self.bronze_frame(spread_thin_input(msgs)), self.spec), self.spec)
+            return aggregate(refine(self.bronze_frame(msgs), self.spec), self.spec)
 
     def silver_backfill(self, messages: DataFrame | None = None) -> DataFrame:
         """Silver computed in one batch plan over the whole topic."""
         with self._conf():
             msgs = self.source.read_batch(self.spark) if messages is None else messages
-            return refine(self.bronze_frame(spread_thin_input(msgs)), self.spec)
+            return refine(self.bronze_frame(msgs), self.spec)
 
     # -- streaming layers ------------------------------------------------
     def run_bronze(self) -> None:
@@ -224,7 +208,7 @@ class ProductPipeline:
                 silver = silver.withWatermark(self.spec.time_window.time_column, self.watermark_delay)
             table = KeyedTable(self.spark, self.path("gold"), self.gold_keys(silver))
             upsert_stream(aggregate(silver, self.spec), table, self.checkpoint("gold"),
-                          on_batch_written=self.on_gold_batch, compact_after=self.compact_after,
+                          on_batch_written=self.on_gold_batch,
                           name=f"{self.spec.product_name}_gold")
 
     def rebuild_gold(self, gold_table: str, spec: ProductSpec | None = None) -> ProductPipeline:
@@ -238,7 +222,7 @@ class ProductPipeline:
         rebuilt_spec = base.with_gold(base.group_by, base.expressions, base.time_window, gold_table=gold_table)
         rebuilt = ProductPipeline(self.spark, rebuilt_spec, self.source, self.locations,
                                   keep_payload=self.keep_payload, state_store=self.state_store,
-                                  watermark_delay=self.watermark_delay, compact_after=self.compact_after,
+                                  watermark_delay=self.watermark_delay,
                                   max_files_per_batch=self.max_files_per_batch)
         rebuilt.refresh(["gold"])
         return rebuilt

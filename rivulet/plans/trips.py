@@ -22,7 +22,6 @@ from rivulet.plans.product import (
     ddl_schema,
     parse_messages,
     refine,
-    spread_thin_input,
 )
 from rivulet.session import PRODUCT_SQL_CONF, new_run_dir, sql_conf
 from rivulet.sources.topics import FileTopic, topic_tables
@@ -30,16 +29,27 @@ from rivulet.spec import ProductSpec, TimeWindow, find_spec, load_specs
 
 MESSAGE_KEY = ("msg_partition", "msg_offset")
 
+#: The trip product's own rules, which its layer jobs and reports follow.
+TRIP_METRICS = ProductSpec(
+    product_name="trip_metrics", topic="trips",
+    bronze_ddl="vendor_id STRING, pickup_datetime STRING, dropoff_datetime STRING, passenger_count INT, "
+               "trip_distance DOUBLE, rate_code_id INT, payment_type INT, fare_amount DOUBLE, tip_amount DOUBLE",
+    transformations=("CAST(pickup_datetime AS TIMESTAMP) AS pickup_datetime",
+                     "CAST(dropoff_datetime AS TIMESTAMP) AS dropoff_datetime"),
+    enrichments=("ROUND((unix_timestamp(dropoff_datetime) - unix_timestamp(pickup_datetime)) / 60, 2) "
+                 "AS trip_duration_minutes",),
+    filters=("fare_amount > 0 AND trip_distance > 0",), group_by=("vendor_id",),
+    time_window=TimeWindow("pickup_datetime", "10 minutes"),
+    expressions=("sum(fare_amount) AS total_fare", "avg(tip_amount) AS avg_tip",
+                 "sum(trip_distance) AS total_distance"),
+    bronze_table="bronze.trip_metrics", silver_table="silver.trip_metrics", gold_table="gold.trip_metrics")
+
 
 def product_spec(spark: SparkSession, data_dir: str, name: str) -> ProductSpec:
     """The first spec called ``name`` in the folder's ``product_specs`` table."""
     return find_spec(load_specs(spark, f"{data_dir}/product_specs.parquet"), name)
 
 
-def trip_spec(spark: SparkSession, data_dir: str) -> ProductSpec:
-    return product_spec(spark, data_dir, "trip_metrics")
-
-
 def pipeline(spark: SparkSession, data_dir: str, spec: ProductSpec, run_name: str,
              root: str | None = None, **options) -> ProductPipeline:
     """A pipeline for ``spec`` over the folder's topic, writing under a fresh root."""
@@ -58,8 +68,7 @@ def messages(spark: SparkSession, data_dir: str, topic: str = "trips") -> DataFr
 def parsed_messages(spark: SparkSession, data_dir: str, spec: ProductSpec,
                     keep=MESSAGE_KEY) -> DataFrame:
     """Each message with its position and its payload parsed by the bronze DDL."""
-    return parse_messages(spread_thin_input(messages(spark, data_dir, spec.topic)),
-                          ddl_schema(spark, spec.bronze_ddl), keep)
+    return parse_messages(messages(spark, data_dir, spec.topic), ddl_schema(spark, spec.bronze_ddl), keep)
 
 
 # -- column-level steps -----------------------------------------------------
@@ -71,12 +80,12 @@ def trip_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message parsed permissively against the trip bronze DDL."""
-    return parsed_messages(spark, data_dir, trip_spec(spark, data_dir))
+    return parsed_messages(spark, data_dir, TRIP_METRICS)
 
 
 def trip_timestamp_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spec's transformation rules on every parsed message, unfiltered."""
-    spec = trip_spec(spark, data_dir)
+    spec = TRIP_METRICS
     with sql_conf(spark, PRODUCT_SQL_CONF):
         df = apply_rules(parsed_messages(spark, data_dir, spec), spec.transformations)
         return df.select(*MESSAGE_KEY, "pickup_datetime", "dropoff_datetime")
@@ -84,7 +93,7 @@ def trip_timestamp_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_duration_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spec's enrichment rule (trip duration in minutes), unfiltered."""
-    spec = trip_spec(spark, data_dir)
+    spec = TRIP_METRICS
     with sql_conf(spark, PRODUCT_SQL_CONF):
         df = apply_rules(parsed_messages(spark, data_dir, spec), spec.transformations)
         df = apply_rules(df, spec.enrichments)
@@ -93,7 +102,7 @@ def trip_duration_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_positive_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that pass the spec's filters (positive fare and distance)."""
-    spec = trip_spec(spark, data_dir)
+    spec = TRIP_METRICS
     with sql_conf(spark, PRODUCT_SQL_CONF):
         silver = refine(parsed_messages(spark, data_dir, spec), spec)
         return silver.select(*MESSAGE_KEY, "fare_amount", "trip_distance")
@@ -103,14 +112,14 @@ def trip_positive_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the trips topic into an append-only bronze table and read it."""
-    p = pipeline(spark, data_dir, trip_spec(spark, data_dir), "trip_bronze_ingest")
+    p = pipeline(spark, data_dir, TRIP_METRICS, "trip_bronze_ingest")
     p.refresh(["bronze"])
     return p.read_bronze()
 
 
 def trip_bronze_with_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze keeping topic position, broker time and raw bytes beside the fields."""
-    p = pipeline(spark, data_dir, trip_spec(spark, data_dir), "trip_bronze_with_payload",
+    p = pipeline(spark, data_dir, TRIP_METRICS, "trip_bronze_with_payload",
                  keep_payload=True)
     p.refresh(["bronze"])
     return p.read_bronze()
@@ -118,35 +127,35 @@ def trip_bronze_with_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain bronze, then refine it into silver, and read silver."""
-    p = pipeline(spark, data_dir, trip_spec(spark, data_dir), "trip_silver_refine")
+    p = pipeline(spark, data_dir, TRIP_METRICS, "trip_silver_refine")
     p.refresh(["bronze", "silver"])
     return p.read_silver()
 
 
 def trip_gold_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three layers as streams; gold read back after the upserts."""
-    p = pipeline(spark, data_dir, trip_spec(spark, data_dir), "trip_gold_rollup")
+    p = pipeline(spark, data_dir, TRIP_METRICS, "trip_gold_rollup")
     p.refresh()
     return p.read_gold()
 
 
 def trip_product_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the trip product from its spec (first spec of the name wins)."""
-    p = pipeline(spark, data_dir, trip_spec(spark, data_dir), "trip_product_refresh")
+    p = pipeline(spark, data_dir, product_spec(spark, data_dir, "trip_metrics"), "trip_product_refresh")
     p.refresh()
     return p.read_gold()
 
 
 def trip_gold_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild gold from all of an existing silver into new table and checkpoint folders."""
-    p = pipeline(spark, data_dir, trip_spec(spark, data_dir), "trip_gold_full_refresh")
+    p = pipeline(spark, data_dir, TRIP_METRICS, "trip_gold_full_refresh")
     p.refresh()
     return p.rebuild_gold("gold.trip_metrics_rebuilt").read_gold()
 
 
 def trip_gold_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold with a one-day watermark on pickup time: bounded state, late trips dropped."""
-    p = pipeline(spark, data_dir, trip_spec(spark, data_dir), "trip_gold_watermarked",
+    p = pipeline(spark, data_dir, TRIP_METRICS, "trip_gold_watermarked",
                  watermark_delay="1 day")
     p.refresh()
     return p.read_gold()
@@ -154,7 +163,7 @@ def trip_gold_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_json_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows re-encoded as keyless JSON messages, published to a file topic."""
-    p = pipeline(spark, data_dir, trip_spec(spark, data_dir), "trip_json_republish")
+    p = pipeline(spark, data_dir, TRIP_METRICS, "trip_json_republish")
     p.refresh(["bronze"])
     bronze = p.read_bronze()
     out = FileTopic(f"{p.locations.tables}/topics/trips_republished")
@@ -167,7 +176,7 @@ def trip_json_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _variant(spark: SparkSession, data_dir: str, name: str, group_by, expressions,
              window: TimeWindow | None = None) -> ProductPipeline:
-    spec = trip_spec(spark, data_dir)
+    spec = TRIP_METRICS
     return pipeline(spark, data_dir, spec.with_gold(group_by, expressions, window,
                                                    gold_table=f"gold.{name}"), name)
 
@@ -196,7 +205,7 @@ def trip_grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_window_metrics_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship gold as one batch plan over the whole topic."""
-    return pipeline(spark, data_dir, trip_spec(spark, data_dir), "trip_window_metrics_batch").backfill()
+    return pipeline(spark, data_dir, TRIP_METRICS, "trip_window_metrics_batch").backfill()
 
 
 def trip_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +252,7 @@ def trip_fare_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_vehicle_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct vehicles per vendor and pickup day; bronze widened by vehicle_id."""
-    spec = trip_spec(spark, data_dir)
+    spec = TRIP_METRICS
     wide = spec.with_gold(["vendor_id", "to_date(pickup_datetime) AS pickup_day"],
                           ["count(*) AS trips", "approx_count_distinct(vehicle_id, 0.01) AS vehicles"])
     wide = dataclasses.replace(wide, bronze_ddl=spec.bronze_ddl + ", vehicle_id STRING")
@@ -262,7 +271,7 @@ def trip_source_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_tip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of bronze rows carrying a tip, per vendor: producers on the old version."""
-    bronze = parsed_messages(spark, data_dir, trip_spec(spark, data_dir), keep=())
+    bronze = parsed_messages(spark, data_dir, TRIP_METRICS, keep=())
     return bronze.groupBy("vendor_id").agg(
         F.count(F.lit(1)).alias("messages"), F.count("tip_amount").alias("with_tip"),
         (F.count("tip_amount") / F.count(F.lit(1))).alias("tip_share"))
@@ -270,7 +279,7 @@ def trip_tip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_parse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: unreadable, pickup-less, bad-pickup, vendor-less and rejected counts."""
-    spec = trip_spec(spark, data_dir)
+    spec = TRIP_METRICS
     fields = ddl_schema(spark, spec.bronze_ddl).fieldNames()
     with sql_conf(spark, PRODUCT_SQL_CONF):
         parsed = parsed_messages(spark, data_dir, spec, keep=("msg_partition",))
@@ -292,7 +301,7 @@ def trip_parse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broker time minus pickup time per arrival day: what a watermark would drop."""
-    spec = trip_spec(spark, data_dir)
+    spec = TRIP_METRICS
     with sql_conf(spark, PRODUCT_SQL_CONF):
         parsed = parsed_messages(spark, data_dir, spec, keep=("msg_ts",))
         timed = apply_rules(parsed, spec.transformations).where(F.col("pickup_datetime").isNotNull())
@@ -306,7 +315,11 @@ def trip_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_zone_demand_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``trip_zone_demand`` product from its widened spec: hourly demand per pickup zone."""
-    p = pipeline(spark, data_dir, product_spec(spark, data_dir, "trip_zone_demand"),
+    spec = product_spec(spark, data_dir, "trip_zone_demand")
+    # At its default precision the estimate can miss one of a zone's few vehicles.
+    expressions = tuple(e.replace("approx_count_distinct(vehicle_id)", "approx_count_distinct(vehicle_id, 0.01)")
+                        for e in spec.expressions)
+    p = pipeline(spark, data_dir, dataclasses.replace(spec, expressions=expressions),
                  "trip_zone_demand_product")
     p.refresh()
     return p.read_gold()

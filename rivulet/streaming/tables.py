@@ -284,8 +284,7 @@ class KeyedTable:
 def upsert_stream(df: DataFrame, table: KeyedTable, checkpoint: str, *,
                   prepare: Callable[[DataFrame], DataFrame] | None = None,
                   on_batch_written: Callable[[int], None] | None = None,
-                  output_mode: str = "update", name: str | None = None,
-                  compact_after: int | None = 64) -> None:
+                  output_mode: str = "update", name: str | None = None) -> None:
     """Upsert every micro-batch of a stream into a keyed table, then stop.
 
     ``prepare`` shapes a micro-batch before it is stored (for example keeping
@@ -294,8 +293,7 @@ def upsert_stream(df: DataFrame, table: KeyedTable, checkpoint: str, *,
     first batch; a table without its checkpoint, or the reverse, is refused
     instead of being rebuilt from one batch of changes, and so are rows whose
     columns changed (new keys or measures need a full refresh into new
-    locations).  Once more than ``compact_after`` micro-batches have accumulated since the last fold, the
-    table's log is folded after the stream stops.
+    locations).
     """
     spark = df.sparkSession
     shaped = prepare(df) if prepare else df
@@ -319,9 +317,3 @@ def upsert_stream(df: DataFrame, table: KeyedTable, checkpoint: str, *,
     query = writer.start()
     record_run(spark, table.path, marker, query, schema)
     drain(query)
-    progress = query.lastProgress
-    last = progress.get("batchId") if progress else None
-    if compact_after and last is not None:
-        base = (marker or {}).get("compacted_through")
-        if last - (base if base is not None else -1) > compact_after:
-            table.compact()

@@ -2,7 +2,9 @@
 
 import pytest
 from helpers import assert_same_rows
+from pyspark.sql import functions as F
 
+from rivulet.functions.payload import parse_payload
 from rivulet.operators.rollup import rollup
 from rivulet.operators.rules import apply_filters, apply_rules, rule_name
 from rivulet.operators.upsert import keyed_upsert, latest_per_key
@@ -133,3 +135,15 @@ def test_locations_of_names_and_paths():
     assert where.table("s3://other/gold_trips") == "s3://other/gold_trips"
     assert where.checkpoint("gold.trips") == "s3://lake/p/checkpoints/gold/trips"
     assert where.checkpoint("s3://other/gold_trips") == "s3://lake/p/checkpoints/other/gold_trips"
+
+
+@pytest.mark.parametrize("payload, vendor, fare", [
+    ('{"vendor_id":"2","fare":1.5}', "2", 1.5), ('{"vendor_id":"2","fare":"x"}', "2", None),
+    ("{'vendor_id':'2'}", None, None), ('{"vendor_id":"2"} junk', None, None), ('{"vendor_id":"2"},{}', None, None),
+    ('{"fare":NaN}', None, None), ('{"vendor_id":"2","fare":"Infinity"}', "2", None), ('[{"vendor_id":"2"}]', None, None),
+    ("null", None, None), ("", None, None), ('{"vendor_id":"2"', None, None), (None, None, None)])
+def test_payload_is_one_strict_json_object(spark, payload, vendor, fare):
+    """Payloads made up for the test."""
+    parsed = spark.createDataFrame([(payload,)], "text string").select(
+        parse_payload(F.col("text").cast("binary"), "vendor_id STRING, fare DOUBLE").alias("p")).first().p
+    assert (parsed and parsed.vendor_id, parsed and parsed.fare) == (vendor, fare)

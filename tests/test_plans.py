@@ -15,7 +15,7 @@ def plan_of(spark, df) -> str:
 
 def test_layers_shuffle_only_in_the_gold_aggregate(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    spec = trips.trip_spec(spark, data_dir)
+    spec = trips.TRIP_METRICS
     with sql_conf(spark, PRODUCT_SQL_CONF):
         # As the bronze stream builds it: the payload parsed where it is read.
         bronze = parse_messages(trips.messages(spark, data_dir), ddl_schema(spark, spec.bronze_ddl))
@@ -24,11 +24,8 @@ def test_layers_shuffle_only_in_the_gold_aggregate(spark, data_root):
     for layer in (bronze, silver):
         assert "Exchange" not in plan_of(spark, layer)
     gold_plan = plan_of(spark, gold)
-    # One exchange for the aggregate, plus one round-robin spread because each
-    # test table is a single row group (a thin input).
     assert gold_plan.count("hashpartitioning(") == 1
-    assert gold_plan.count("RoundRobinPartitioning(") == 1
-    assert gold_plan.count("Exchange (") == 2
+    assert gold_plan.count("Exchange (") == 1
     assert gold_plan.count("HashAggregate (") == 2
     assert "ReadSchema: struct<value:binary>" in gold_plan
     for plan in (plan_of(spark, bronze), plan_of(spark, silver), gold_plan):

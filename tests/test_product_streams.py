@@ -112,11 +112,12 @@ def test_stream_equals_backfill(spark, product):
 def test_gold_compacts_its_log_and_keeps_upserting(spark, tmp_path):
     topic = FileTopic(str(tmp_path / "topic"))
     product = ProductPipeline(spark, SPEC, topic, ProductLocations.under(str(tmp_path / "lake")),
-                              compact_after=1, max_files_per_batch=1)
+                              max_files_per_batch=1)
     for i, message in enumerate(RUN_1 + RUN_2):
         publish(spark, topic, [message], i)
         if i % 3 == 2:
             product.refresh()
+            product.gold_table().compact()
     product.refresh()
     assert product.gold_table().marker().get("compacted_through") is not None
     assert product.gold_table().last_batch() >= 3

@@ -104,8 +104,6 @@ def test_zone_demand(zone_demand, silver):
     assert close >= 0.95 * len(exact)
 
 
-@pytest.mark.xfail(reason="the spec's approx_count_distinct(vehicle_id) runs at its default 5% error "
-                          "(512 registers); two vehicles of a tiny group can share a register")
 def test_zone_demand_every_group_within_twenty_percent(zone_demand, silver):
     exact = {k: len(g[1]) for k, g in zone_groups(silver).items()}
     estimate = {(r.window_start, r.pickup_zone): r.vehicles for r in zone_demand}
@@ -114,7 +112,7 @@ def test_zone_demand_every_group_within_twenty_percent(zone_demand, silver):
 
 def test_republished_messages_decode_to_bronze(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    spec = trips.trip_spec(spark, data_dir)
+    spec = trips.TRIP_METRICS
     published = trips.trip_json_republish(spark, data_dir)
     decoded = published.select(parse_payload(published.value, ddl_schema(spark, spec.bronze_ddl)).alias("r")) \
         .select("r.*")

@@ -25,12 +25,10 @@ CASES = [
 ]
 
 
-# Jobs that do not depend on which trip_metrics spec comes first.  In the odd
-# tables a shadowed spec without filters is listed first, and the product
-# honours the first spec of a name, so silver there keeps every row.
-SPEC_INDEPENDENT = {"trip_message_parse", "trip_timestamp_cast", "trip_duration_enrich",
-                    "trip_source_offsets", "trip_tip_coverage", "trip_late_arrivals",
-                    "trip_awkward_rules_product", "trip_hourly_distance_product"}
+# The odd tables list another spec of the trip product first, whose window and
+# filters these jobs over the spec table follow.
+FOLLOWS_SPEC_TABLE = {"trip_product_refresh"}
+ODD_CASES = [c for c in CASES if c[0].__name__ not in FOLLOWS_SPEC_TABLE]
 
 
 @pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
@@ -39,8 +37,8 @@ def test_trip_job_matches_oracle(spark, data_root, job, statement):
     assert_same_rows(job(spark, data_dir).collect(), duck_rows(data_dir, statement))
 
 
-@pytest.mark.parametrize("job,statement", [c for c in CASES if c[0].__name__ in SPEC_INDEPENDENT],
-                         ids=[c[0].__name__ for c in CASES if c[0].__name__ in SPEC_INDEPENDENT])
+@pytest.mark.parametrize("job,statement", ODD_CASES,
+                         ids=[c[0].__name__ for c in ODD_CASES])
 def test_trip_job_matches_oracle_on_odd_rows(spark, data_root, job, statement):
     data_dir = f"{data_root}/odd"
     assert_same_rows(job(spark, data_dir).collect(), duck_rows(data_dir, statement))
