@@ -106,7 +106,7 @@ def train(shares: np.ndarray, labels: np.ndarray, languages: list[str], seed: in
         rate = 1.0 - epoch / epochs
         for at in range(0, len(used), batch):
             rows = used[at : at + batch]
-            x = shares[rows]
+            x = shares[rows].astype(np.float32)
             mean = x @ embeddings
             error = softmax(mean @ output + bias)
             error[np.arange(len(rows)), labels[rows]] -= 1
@@ -117,7 +117,7 @@ def train(shares: np.ndarray, labels: np.ndarray, languages: list[str], seed: in
             embeddings -= 200 * rate * (x.T @ to_embeddings)
         random.shuffle(used)
     model = LanguageModel(languages, embeddings @ output, bias)
-    return calibrate(model, shares[held], labels[held]) if len(held) else model
+    return calibrate(model, shares[held].astype(np.float32), labels[held]) if len(held) else model
 
 
 def calibrate(model: LanguageModel, shares: np.ndarray, labels: np.ndarray) -> LanguageModel:
@@ -153,13 +153,23 @@ def fit_language_model(docs: DataFrame, learn_from: Column, id_column: str = "do
     start = F.pmod(F.xxhash64(id_column), F.greatest(F.length(text_column) - 60, F.lit(1))).cast("int") + 1
     both = F.array(F.col(text_column), F.substring(F.col(text_column), start, 60 + start % 40))
     sample = rows.filter(draw < share).select(F.col(lang_column).alias("lang"), F.explode(both).alias("text"))
-    shares = T.StructType([T.StructField("shares", T.BinaryType())])
-    found = add_columns(sample, "text", shares, lambda texts: [
-        [subword_shares(texts.slice(i, 1))[0].astype(np.float16).tobytes() for i in range(len(texts))]])
-    kept = found.select("lang", "shares").toArrow()
-    matrix = np.frombuffer(b"".join(kept["shares"].to_pylist()), np.float16).reshape(-1, BUCKETS)
-    labels = np.array([languages.index(x) for x in kept["lang"].to_pylist()])
-    return train(matrix.astype(np.float32), labels, languages)
+    parts = T.StructType([T.StructField("buckets", T.BinaryType()), T.StructField("shares", T.BinaryType())])
+    kept = add_columns(sample, "text", parts, filled_buckets).select("lang", "buckets", "shares").toArrow()
+    matrix = np.zeros((len(kept), BUCKETS), np.float16)
+    for row, buckets, shares in zip(matrix, kept["buckets"], kept["shares"], strict=True):
+        row[np.frombuffer(buckets.as_py(), np.uint16)] = np.frombuffer(shares.as_py(), np.float16)
+    return train(matrix, np.array([languages.index(x) for x in kept["lang"].to_pylist()]), languages)
+
+
+def filled_buckets(texts: pa.Array) -> list:
+    """Buckets that each text fills, and their shares, as packed numbers: a small part of all buckets."""
+    buckets, shares = [], []
+    for i in range(len(texts)):
+        row = subword_shares(texts.slice(i, 1))[0]
+        filled = np.flatnonzero(row)
+        buckets.append(filled.astype(np.uint16).tobytes())
+        shares.append(row[filled].astype(np.float16).tobytes())
+    return [buckets, shares]
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
