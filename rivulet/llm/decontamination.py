@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.llm.components import saved
 from rivulet.llm.text import NOT_ALPHANUMERIC, add_columns, hashed_words, packed, unpacked, windows
-from rivulet.session import new_run_dir
 
 WIDTH = 10
 #: Benchmark words whose windows are held by the tasks at once.
@@ -121,9 +121,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_column: str =
     found = None
     for block in item_blocks(benchmark, item_column, item_text_column):
         if found is not None:
-            path = new_run_dir(docs.sparkSession, "decontamination")
-            found.withColumnsRenamed({"hit_ranges": "_ranges", "hit_items": "_items"}).write.parquet(path)
-            docs = docs.sparkSession.read.parquet(path)
+            renamed = found.withColumnsRenamed({"hit_ranges": "_ranges", "hit_items": "_items"})
+            docs = saved(renamed, "decontamination")
         shared = docs.sparkSession.sparkContext.broadcast(WindowSet(block, width))
         marked = add_columns(docs, text_column, HITS, lambda texts, shared=shared: shared.value.find(texts))
         if found is not None:
@@ -135,33 +134,38 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_column: str =
     return found
 
 
-def remove_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", **options) -> DataFrame:
+def remove_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
+                    item_text_column: str = "text", width: int = WIDTH) -> DataFrame:
     """``docs`` with every benchmark passage cut out of its text; a text left without words goes.
 
     The cut runs from the first covered word to the end of the last one.  Texts
-    without hits, null and empty ones included, are returned unchanged.
+    without hits, null and empty ones included, are returned unchanged.  A benchmark
+    of more than BLOCK_WORDS words is cut out block by block.
     """
-    found = find_contamination(packed(docs, text_column), benchmark, **options)
-    clean = found.withColumn("text", cut_words("text", "hit_ranges"))
-    return unpacked(clean.filter((F.size("hit_ranges") == 0) | (F.length("text") > 0)), docs, text_column)
-
-
-@F.pandas_udf(T.StringType())
-def cut_words(texts: pd.Series, ranges: pd.Series) -> pd.Series:
-    """Each text less its words in the given ranges; empty once no word is left."""
-    out = []
-    for text, cuts in zip(texts, ranges, strict=True):
-        if not len(cuts):
-            out.append(text)
-            continue
-        words = hashed_words(pa.array([text], pa.string()), NOT_ALPHANUMERIC)
-        data, at, parts = words.data.tobytes(), 0, []
-        for start, end in zip(cuts[::2], cuts[1::2], strict=True):
-            parts.append(data[at : words.starts[start]])
-            at = words.ends[end - 1]
-        covered = sum(b - a for a, b in zip(cuts[::2], cuts[1::2], strict=True))
-        out.append(b"".join([*parts, data[at:]]).decode() if covered < len(words.hashes) else "")
-    return pd.Series(out)
+    result = T.StructType([T.StructField("text", T.StringType()), T.StructField("emptied", T.BooleanType())])
+    clean = None
+    for block in item_blocks(benchmark, item_column, item_text_column):
+        clean = packed(docs, text_column) if clean is None else saved(clean, "decontamination").drop("emptied")
+        shared = docs.sparkSession.sparkContext.broadcast(WindowSet(block, width))
+        clean = add_columns(clean, "text", result, lambda texts, shared=shared: cut_passages(texts, shared.value))
+        clean = clean.filter("NOT emptied")
+    return unpacked(clean, docs, text_column)
+
+
+def cut_passages(texts: pa.Array, windows_of: WindowSet) -> list[list]:
+    """Each text less its covered words, and whether no word is left of it."""
+    counts, ranges, _ = windows_of.find(texts)
+    out, emptied = texts.to_pylist(), [False] * len(texts)
+    for row, cuts in enumerate(ranges):
+        if cuts:
+            words = hashed_words(texts.slice(row, 1), NOT_ALPHANUMERIC)
+            data, at, parts = words.data.tobytes(), 0, []
+            for start, end in zip(cuts[::2], cuts[1::2], strict=True):
+                parts.append(data[at : words.starts[start]])
+                at = words.ends[end - 1]
+            out[row] = b"".join([*parts, data[at:]]).decode()
+            emptied[row] = sum(cuts[1::2]) - sum(cuts[::2]) == counts[row]
+    return [out, emptied]
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
