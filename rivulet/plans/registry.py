@@ -7,28 +7,33 @@ vehicles and zones.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rivulet.operators.upsert import latest_per_key
-from rivulet.session import new_run_dir
+from rivulet.session import PRODUCT_SQL_CONF, new_run_dir, sql_conf
 from rivulet.sources.landing import (
-    dated_snapshot_items,
-    land_by_destination,
+    dated_snapshots,
+    land_at_destinations,
     land_dated,
     land_latest,
-    latest_snapshot_items,
+    latest_snapshots,
     stream_landed_records,
 )
-from rivulet.sources.manifest import resolve_endpoints
+from rivulet.sources.manifest import resolve_endpoints, with_landing_files
 from rivulet.sources.rest import FetchPolicy, fetch_to_table
 from rivulet.sources.responses import (
     RECORD_FIELDS,
     RECORD_ORDER,
     RESPONSES_DDL,
+    failure_reason,
     fetch_failures,
+    latest_response,
     parse_records,
     response_items,
     response_records,
+    successful,
 )
 from rivulet.streaming.tables import KeyedTable, append_stream, read_append_table, upsert_stream
 
@@ -58,25 +63,43 @@ def api_fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each source's latest successful snapshot, overwriting its previous landing."""
     root = new_run_dir(spark, "api_raw_landing")
-    items = latest_snapshot_items(responses(spark, data_dir))
-    land_latest(items, f"{root}/landing/raw")
-    return parse_records(items).select("source_name", "response_id", "record_index", *RECORD_FIELDS)
+    snapshots = latest_snapshots(responses(spark, data_dir))
+    land_latest(snapshots, f"{root}/landing/raw")
+    return response_records(snapshots).select("source_name", "response_id", "record_index", *RECORD_FIELDS)
 
 
 def api_dated_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each source's latest successful snapshot of every UTC fetch date, side by side."""
     root = new_run_dir(spark, "api_dated_landing")
-    items = dated_snapshot_items(responses(spark, data_dir))
-    land_dated(items, f"{root}/landing/dated")
-    out = parse_records(items)
-    return out.select("source_name", "run_date", "response_id", "record_index", *RECORD_FIELDS)
+    snapshots = dated_snapshots(responses(spark, data_dir))
+    land_dated(snapshots, f"{root}/landing/dated")
+    return dated_records(snapshots).select("source_name", "run_date", "response_id", "record_index", *RECORD_FIELDS)
+
+
+def dated_records(snapshots: DataFrame) -> DataFrame:
+    return parse_records(response_items(snapshots, ("source_name", "run_date", "response_id")))
+
+
+def api_destination_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every response where its manifest entry says, and list what then stands there.
+
+    A file name with date placeholders gives one landing file per UTC fetch date, any
+    other name a single one that holds the latest successful response.
+    """
+    root = new_run_dir(spark, "api_destination_landing")
+    with sql_conf(spark, PRODUCT_SQL_CONF):
+        dated = successful(responses(spark, data_dir)).withColumn("run_date", F.to_date("fetched_at"))
+        # Only the latest response of a URL and date can stay, so the join moves no other body.
+        latest = latest_response(dated, ["request_url", "run_date"])
+        targeted = with_landing_files(latest, spark.read.parquet(f"{data_dir}/api_sources.parquet"))
+        return land_at_destinations(targeted, f"{root}/landing", f"{root}/tables/raw/landed")
 
 
 def api_landed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated landing files streamed into a bronze table, every snapshot in full."""
     root = new_run_dir(spark, "api_landed_to_bronze")
     landing = f"{root}/landing/dated"
-    land_dated(dated_snapshot_items(responses(spark, data_dir)), landing)
+    land_dated(dated_snapshots(responses(spark, data_dir)), landing)
     bronze = f"{root}/tables/bronze/api_records"
     append_stream(stream_landed_records(spark, landing), bronze, f"{root}/checkpoints/bronze/api_records",
                   name="api_landed_to_bronze")
@@ -121,13 +144,12 @@ def multi_source_ingest(spark: SparkSession, manifest: DataFrame, root: str, run
     """Fetch every manifest endpoint in parallel and land its records at its destination.
 
     Responses are stored once before use (a retried task would repeat its
-    requests); the landed lines are returned with their destination.
+    requests).  Returns what this run landed, one row per landing file.
     """
     endpoints = resolve_endpoints(manifest, run_date)
     fetched = fetch_to_table(endpoints, f"{root}/tables/raw/responses", policy)
-    items = response_items(fetched, keep=("landing_file", "response_id", "source_name", "fetched_at"))
-    land_by_destination(items, f"{root}/landing/by_destination")
-    return spark.read.schema("value STRING, destination STRING").text(f"{root}/landing/by_destination")
+    return land_at_destinations(successful(fetched), f"{root}/landing",
+                                f"{root}/tables/raw/landed/run_id={uuid.uuid4().hex}")
 
 
 def ingest_manifest(spark: SparkSession, manifest: DataFrame, root: str, run_date: str,
@@ -141,10 +163,10 @@ def ingest_manifest(spark: SparkSession, manifest: DataFrame, root: str, run_dat
     responses_dir = f"{root}/tables/raw/responses"
     fetched = fetch_to_table(endpoints, responses_dir, policy)
     landing = f"{root}/landing/dated"
-    land_dated(dated_snapshot_items(fetched), landing)
+    land_dated(dated_snapshots(fetched), landing)
     append_stream(stream_landed_records(spark, landing), f"{root}/tables/bronze/api_records",
                   f"{root}/checkpoints/bronze/api_records", name="api_records_bronze")
-    table = vehicle_registry_table(spark, responses_dir, root, glob=None)
+    table = vehicle_registry_table(spark, f"{responses_dir}/*", root, glob=None)
     return registry_counts(table.read())
 
 
@@ -156,8 +178,7 @@ def registry_counts(registry: DataFrame) -> DataFrame:
 
 def vehicle_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct vehicles per fetch date and status, over the dated snapshots."""
-    items = dated_snapshot_items(responses(spark, data_dir))
-    records = parse_records(items).where(F.col("vehicle_id").isNotNull())
+    records = dated_records(dated_snapshots(responses(spark, data_dir))).where(F.col("vehicle_id").isNotNull())
     return records.groupBy("run_date", "status").agg(F.count_distinct("vehicle_id").alias("vehicles"))
 
 
@@ -170,7 +191,7 @@ def zone_registry_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("centroid.lat").alias("lat"), F.col("centroid.lon").alias("lon"))
 
 
-__all__ = ["api_dated_landing", "api_endpoint_resolve", "api_fetch_failures", "api_landed_to_bronze",
+__all__ = ["api_dated_landing", "api_destination_landing", "api_endpoint_resolve", "api_fetch_failures", "api_landed_to_bronze",
            "api_raw_landing", "api_response_records", "response_items", "vehicle_registry_gold",
            "vehicle_registry_upsert", "vehicle_status_daily", "zone_registry_snapshot"]
 
@@ -178,13 +199,10 @@ __all__ = ["api_dated_landing", "api_endpoint_resolve", "api_fetch_failures", "a
 def api_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: attempts, failures, last attempt, last success, and failures since that success.
 
-    Shows which endpoints have gone stale.  Only response metadata is read
-    (the bodies are needed only to tell parseable from unparseable 2xx ones).
+    Shows which endpoints have gone stale.
     """
-    resp = responses(spark, data_dir)
-    failed = fetch_failures(resp).select("response_id", F.lit(True).alias("failed"))
-    meta = resp.select("response_id", "source_name", "fetched_at").join(failed, "response_id", "left") \
-        .withColumn("failed", F.coalesce("failed", F.lit(False)))
+    meta = responses(spark, data_dir).select("source_name", "fetched_at",
+                                             failure_reason().isNotNull().alias("failed"))
     last_ok = meta.groupBy("source_name").agg(
         F.max(F.when(~F.col("failed"), F.col("fetched_at"))).alias("last_success_at"))
     return (meta.join(last_ok, meta.source_name.eqNullSafe(last_ok.source_name), "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from rivulet.functions.payload import STRICT_JSON
 from rivulet.session import PRODUCT_SQL_CONF, sql_conf
 
 RESPONSES_DDL = ("response_id BIGINT, source_name STRING, request_url STRING, fetched_at TIMESTAMP, "
@@ -23,26 +24,28 @@ def http_ok(status: Column) -> Column:
     return status.between(200, 299)
 
 
-def is_json_array(body: Column) -> Column:
-    """The whole body is one valid JSON array."""
-    return F.json_array_length(body).isNotNull()
-
-
-def is_json_object(body: Column) -> Column:
-    """The whole body is one valid JSON object."""
-    return F.json_object_keys(body).isNotNull()
+def json_document(body: Column) -> Column:
+    """The body as one line of JSON, or NULL unless all of it is one valid array or object."""
+    # A body is one JSON value if an array of it and one more number has two elements.
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), "ARRAY<STRING>", STRICT_JSON)
+    one = F.transform(F.array(both), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
+    return F.when(body.rlike(r"^[ \t\r\n]*[\[{]"), one[0])
 
 
 def body_items(body: Column) -> Column:
-    """The records of a body as raw JSON texts, or NULL when it holds none.
+    """The records of a body as JSON texts of one line each, or NULL when it holds none.
 
     An array gives its elements, an object whose ``data`` is an array gives
     those elements, and any other object is itself the one record.
     """
-    data = F.from_json(body, "data ARRAY<STRING>").getField("data")
-    return (F.when(is_json_array(body), F.from_json(body, "ARRAY<STRING>"))
-            .when(is_json_object(body) & data.isNotNull(), data)
-            .when(is_json_object(body), F.array(body)))
+    def items(document: Column) -> Column:
+        data = F.from_json(document, "data ARRAY<STRING>").getField("data")
+        return (F.when(document.startswith("["), F.from_json(document, "ARRAY<STRING>"))
+                .when(data.isNotNull(), data)
+                .when(document.isNotNull(), F.array(document)))
+
+    found = F.transform(F.array(json_document(body)), items)[0]
+    return F.transform(found, lambda record: F.coalesce(record, F.lit("null")))
 
 
 def response_items(responses: DataFrame, keep=("response_id", "source_name", "fetched_at")) -> DataFrame:
@@ -69,34 +72,32 @@ def response_records(responses: DataFrame) -> DataFrame:
     return parse_records(response_items(responses))
 
 
+def failure_reason() -> Column:
+    """Why a response yields no records, or NULL if it does: ``http_status`` or ``unparseable``."""
+    return (F.when(~http_ok(F.col("status_code")), F.lit("http_status"))
+            .when(json_document(F.col("body")).isNull(), F.lit("unparseable")))
+
+
 def fetch_failures(responses: DataFrame) -> DataFrame:
     """Responses that yield no records: HTTP errors and unparseable 2xx bodies."""
-    body = F.col("body")
-    reason = (F.when(~http_ok(F.col("status_code")), F.lit("http_status"))
-              .when(~(F.coalesce(is_json_array(body), F.lit(False))
-                      | F.coalesce(is_json_object(body), F.lit(False))), F.lit("unparseable")))
     return (responses.select("response_id", "source_name", "fetched_at", "status_code",
-                             reason.alias("reason"))
+                             failure_reason().alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
 def successful(responses: DataFrame) -> DataFrame:
     """Responses that land: a 2xx status and a body that is a JSON array or object."""
-    body = F.col("body")
-    return responses.where(http_ok(F.col("status_code"))
-                           & (F.coalesce(is_json_array(body), F.lit(False))
-                              | F.coalesce(is_json_object(body), F.lit(False))))
+    return responses.where(http_ok(F.col("status_code")) & json_document(F.col("body")).isNotNull())
 
 
-def latest_success(responses: DataFrame, per: list[Column | str]) -> DataFrame:
-    """Id of the latest successful response per group: greatest fetched_at, then id.
+def latest_response(responses: DataFrame, per: list[str]) -> DataFrame:
+    """The latest response of each group: greatest fetched_at, then greatest response_id.
 
-    Only the small metadata columns are aggregated; bodies never cross the
-    shuffle here.
+    Each task keeps one body per group before the shuffle.
     """
-    meta = successful(responses).select(*per, "fetched_at", "response_id")
-    return meta.groupBy(*per).agg(
-        F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id"))
+    rest = [c for c in ("response_id", "fetched_at", "status_code", "body") if c not in per]
+    latest = F.max_by(F.struct(*rest), F.struct("fetched_at", "response_id"))
+    return responses.groupBy(*per).agg(latest.alias("latest")).select(*per, "latest.*")
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:

@@ -101,6 +101,28 @@ def test_dated_landing_and_daily_status(spark, case):
     assert_same_rows(bronze, [row[4:] for row in expected])
 
 
+def test_destination_landing(spark, case):
+    data_dir, resps = case
+    entries = {(url, dest["container"], dest["path"], dest["file_name"]) for url, dest in _entries(data_dir)}
+    best = {}
+    for r in (r for r in resps if r["success"]):
+        for url, container, path, name in entries:
+            if url == r["request_url"]:
+                name = r["fetched_at"].strftime(name.replace("{yyyy}", "%Y").replace("{MM}", "%m").replace("{dd}", "%d"))
+                file = "/".join(p for p in (container, path, name) if p is not None)
+                if file not in best or (r["fetched_at"], r["response_id"]) > best[file][1::-1]:
+                    best[file] = (r["response_id"], r["fetched_at"], len(r["records"]))
+    assert_same_rows(registry.api_destination_landing(spark, data_dir).collect(),
+                     [(file, *row) for file, row in best.items()])
+
+
+def _entries(data_dir):
+    for e in pq.read_table(f"{data_dir}/api_sources.parquet").to_pylist():
+        d = e["destination"]
+        if None not in (e["base_url"], e["relative_url"], d) and None not in (d["path"], d["file_name"]):
+            yield e["base_url"].removesuffix("/") + "/" + e["relative_url"].removeprefix("/"), d
+
+
 def test_vehicle_and_zone_registries(spark, case):
     data_dir, resps = case
     best_v, best_z = {}, {}
