@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from rivulet.operators.upsert import latest_per_key
 from rivulet.session import PRODUCT_SQL_CONF, new_run_dir, sql_conf
@@ -139,6 +139,25 @@ def vehicle_registry_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_counts(table.read())
 
 
+def vehicle_registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle, the periods in which its vendor and status stayed the same.
+
+    A period lasts until the first sighting that differs; failed fetches and snapshots
+    that leave the vehicle out end none.
+    """
+    records = response_records(responses(spark, data_dir)).where(F.col("vehicle_id").isNotNull())
+    sightings = latest_per_key(records.select("vehicle_id", *RECORD_ORDER, "vendor_id", "status"),
+                               ["vehicle_id", "fetched_at"], ["response_id", "record_index"])
+    in_time = Window.partitionBy("vehicle_id").orderBy("fetched_at")
+    state = F.struct("vendor_id", "status")
+    changed = sightings.withColumn("changed", ~state.eqNullSafe(F.lag(state).over(in_time)))
+    periods = (changed.withColumn("period", F.count_if("changed").over(in_time))
+               .groupBy("vehicle_id", "period", "vendor_id", "status")
+               .agg(F.min("fetched_at").alias("valid_from"), F.count(F.lit(1)).alias("sightings")))
+    until = F.lead("valid_from").over(Window.partitionBy("vehicle_id").orderBy("valid_from"))
+    return periods.select("vehicle_id", "vendor_id", "status", "valid_from", until.alias("valid_to"), "sightings")
+
+
 def multi_source_ingest(spark: SparkSession, manifest: DataFrame, root: str, run_date: str,
                         policy: FetchPolicy = FetchPolicy()) -> DataFrame:
     """Fetch every manifest endpoint in parallel and land its records at its destination.
@@ -192,7 +211,7 @@ def zone_registry_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = ["api_dated_landing", "api_destination_landing", "api_endpoint_resolve", "api_fetch_failures", "api_landed_to_bronze",
-           "api_raw_landing", "api_response_records", "response_items", "vehicle_registry_gold",
+           "api_raw_landing", "api_response_records", "response_items", "vehicle_registry_gold", "vehicle_registry_history",
            "vehicle_registry_upsert", "vehicle_status_daily", "zone_registry_snapshot"]
 
 

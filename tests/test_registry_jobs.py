@@ -144,6 +144,25 @@ def test_vehicle_and_zone_registries(spark, case):
     assert_same_rows(registry.zone_registry_snapshot(spark, data_dir).collect(), [r for _, r in best_z.values()])
 
 
+def test_vehicle_registry_history(spark, case):
+    data_dir, resps = case
+    sightings = defaultdict(dict)
+    for r, i, rec in sorted(records(resps), key=lambda x: (x[0]["fetched_at"], x[0]["response_id"], x[1])):
+        if rec[0] is not None:
+            sightings[rec[0]][r["fetched_at"]] = (rec[1], rec[3])
+    expected = []
+    for vehicle, seen in sightings.items():
+        periods = []
+        for at, state in seen.items():
+            if periods and periods[-1][0] == state:
+                periods[-1][2] += 1
+            else:
+                periods.append([state, at, 1])
+        ends = [start for _, start, _ in periods[1:]] + [None]
+        expected += [(vehicle, *state, start, end, n) for (state, start, n), end in zip(periods, ends, strict=True)]
+    assert_same_rows(registry.vehicle_registry_history(spark, data_dir).collect(), expected)
+
+
 def test_endpoint_resolve(spark, case):
     data_dir, _ = case
     expected = []
