@@ -140,21 +140,33 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "t
 
     The cut runs from the first covered word to the end of the last one.  Texts
     without hits, null and empty ones included, are returned unchanged.  A benchmark
-    of more than BLOCK_WORDS words is cut out block by block.
+    of more than BLOCK_WORDS words is matched block by block against the uncut texts;
+    the hits of all blocks are cut out together, so the order of items does not matter.
     """
+    ranges = T.StructType([HITS["hit_ranges"]])
     result = T.StructType([T.StructField("text", T.StringType()), T.StructField("emptied", T.BooleanType())])
-    clean = None
-    for block in item_blocks(benchmark, item_column, item_text_column):
-        clean = packed(docs, text_column) if clean is None else saved(clean, "decontamination").drop("emptied")
+    found = packed(docs, text_column).withColumn("hit_ranges", F.array().cast(HITS["hit_ranges"].dataType))
+    blocks = item_blocks(benchmark, item_column, item_text_column)
+    block = next(blocks)
+    for following in blocks:
         shared = docs.sparkSession.sparkContext.broadcast(WindowSet(block, width))
-        clean = add_columns(clean, "text", result, lambda texts, shared=shared: cut_passages(texts, shared.value))
-        clean = clean.filter("NOT emptied")
-    return unpacked(clean, docs, text_column)
+        found = saved(add_columns(found, "text", ranges, lambda texts, earlier, shared=shared: [
+            all_ranges(texts, earlier, shared.value)], ["hit_ranges"]), "decontamination")
+        block = following
+    last = docs.sparkSession.sparkContext.broadcast(WindowSet(block, width))
+    clean = add_columns(found, "text", result, lambda texts, earlier: cut_passages(
+        texts, all_ranges(texts, earlier, last.value)), ["hit_ranges"])
+    return unpacked(clean.filter("NOT emptied"), docs, text_column)
+
+
+def all_ranges(texts: pa.Array, earlier: pa.Array, windows_of: WindowSet) -> list[list[int]]:
+    """For each text: the word ranges covered by windows, united with those found earlier."""
+    _, ranges, _ = windows_of.find(texts)
+    return [merged(old + new) if old else new for old, new in zip(earlier.to_pylist(), ranges, strict=True)]
 
 
-def cut_passages(texts: pa.Array, windows_of: WindowSet) -> list[list]:
+def cut_passages(texts: pa.Array, ranges: list[list[int]]) -> list[list]:
     """Each text less its covered words, and whether no word is left of it."""
-    counts, ranges, _ = windows_of.find(texts)
     out, emptied = texts.to_pylist(), [False] * len(texts)
     for row, cuts in enumerate(ranges):
         if cuts:
@@ -164,7 +176,7 @@ def cut_passages(texts: pa.Array, windows_of: WindowSet) -> list[list]:
                 parts.append(data[at : words.starts[start]])
                 at = words.ends[end - 1]
             out[row] = b"".join([*parts, data[at:]]).decode()
-            emptied[row] = sum(cuts[1::2]) - sum(cuts[::2]) == counts[row]
+            emptied[row] = sum(cuts[1::2]) - sum(cuts[::2]) == len(words.hashes)
     return [out, emptied]
 
 

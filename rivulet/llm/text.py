@@ -8,7 +8,7 @@ words, so one pass over a corpus costs little more than reading it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,11 +49,12 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def add_columns(df: DataFrame, text_column: str, added: T.StructType,
-                annotate: Callable[[pa.Array], list]) -> DataFrame:
+                annotate: Callable[..., list], also: Sequence[str] = ()) -> DataFrame:
     """Add columns computed from each text, beside all columns of ``df``.
 
-    ``annotate`` takes a slice of the text column and returns one array for each
-    field of ``added``.  An existing column of an added name is replaced.
+    ``annotate`` takes a slice of the text column, and of each column in ``also``, and
+    returns one array for each field of ``added``.  An existing column of an added name
+    is replaced.
     """
     ship_package(df.sparkSession)
     fields = without(df, added.names).schema.fields
@@ -63,7 +64,7 @@ def add_columns(df: DataFrame, text_column: str, added: T.StructType,
         for batch in batches:
             for part in bounded_slices(batch, text_column):
                 new = [pa.array(values, kind) if not isinstance(values, pa.Array) else values
-                       for values, kind in zip(annotate(part.column(text_column)), types, strict=True)]
+                       for values, kind in zip(annotate(*map(part.column, [text_column, *also])), types, strict=True)]
                 old = [part.column(f.name) for f in fields]
                 yield pa.RecordBatch.from_arrays(old + new, names=[f.name for f in fields] + added.names)
 
