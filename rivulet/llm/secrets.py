@@ -1,7 +1,8 @@
 """Find credentials in text and tell live-looking ones from copied examples.
 
 A credential that many owners have is an example from some documentation; one
-that a single owner has looks live.  Candidates are therefore counted over the
+that a single owner has looks live, unless it stands in many repositories: then it
+may as well be that owner's own example.  Candidates are therefore counted over the
 whole corpus by the repositories and owners in which their value occurs.
 Everything here is DataFrame functions, so no text leaves the JVM.
 """
@@ -26,6 +27,8 @@ ADDED_KINDS = [
 ]
 #: From this many owners on, a credential is a copied example.
 EXAMPLE_OWNERS = 3
+#: From this many repositories of a single owner on, a credential no longer looks live.
+MANY_REPOSITORIES = 10
 
 _SPANS = "array<struct<start:int,kind_rank:int,end:int,kind:string,value:bigint>>"
 
@@ -65,7 +68,8 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """``id`` and ``secrets`` of each row: an array of spans sorted by start, then kind.
 
     Each span has ``start``, ``end``, ``kind``, ``repositories``, ``owners`` and
-    ``status``: ``example`` from EXAMPLE_OWNERS owners on, ``live`` with a single owner,
+    ``status``: ``example`` from EXAMPLE_OWNERS owners on, ``repeated`` with a single owner
+    and MANY_REPOSITORIES repositories or more, ``live`` with a single owner and fewer,
     else ``shared``.  Spans of ADDED_KINDS are dropped when they are examples.  A
     repository belongs to its owner, so equal names under two owners are two
     repositories; null names count as one.  Null and empty texts have no secrets, and
@@ -79,8 +83,9 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         F.concat(*every).alias("spans")), "secrets")
     candidates = scanned.select("row", "repository", "owner", F.explode("spans").alias("span")).select(
         "row", "repository", "owner", "span", F.col("span.value").alias("value"))
-    status = (F.when(F.col("owners") >= EXAMPLE_OWNERS, "example").when(F.col("owners") == 1, "live")
-              .otherwise("shared"))
+    status = (F.when(F.col("owners") >= EXAMPLE_OWNERS, "example")
+              .when(F.col("owners") > 1, "shared")
+              .when(F.col("repositories") >= MANY_REPOSITORIES, "repeated").otherwise("live"))
     judged = candidates.join(ownership(candidates), "value").withColumn("status", status).filter(
         (F.col("span.kind_rank") < len(KINDS)) | (F.col("status") != "example"))
     # Spans of one text meet again here; their number is bounded by its length.
@@ -104,4 +109,5 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return secrets.select(
         F.col("id").alias("doc_id"), *[count("kind", kind).alias(f"n_{kind}") for kind, *_ in KINDS],
         F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"),
-        count("status", "live").alias("n_live"), count("status", "example").alias("n_example"))
+        count("status", "live").alias("n_live"), count("status", "example").alias("n_example"),
+        count("status", "repeated").alias("n_repeated"))
