@@ -3,7 +3,8 @@
 Each licence notice is filed under the words that the fewest documents have.
 Where a document has such a word, the word's place in the notice says where the
 notice would start.  Starts on which several rare words agree are compared with
-the notice word by word, and its mandatory phrases must stand there.
+the notice word by word, and its mandatory phrases must stand there, not as the
+beginning of another licence's name.
 """
 
 from __future__ import annotations
@@ -33,6 +34,11 @@ NOTICES = [
     ("gpl", "This work is licensed under the GNU General Public License, version 3.", ["general public license"]),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation", ["gnu general public license"]),
+    ("agpl", "This work is licensed under the GNU Affero General Public License, version 3.",
+     ["affero general public license"]),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Affero General Public License as published by the Free Software Foundation",
+     ["affero general public license"]),
     ("lgpl", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
              "published by the Free Software Foundation", ["lesser general public license"]),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
@@ -45,9 +51,15 @@ NOTICES = [
      ["free and unencumbered software"]),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0.", ["cc by nc"]),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0.", ["cc by sa"]),
+    ("cc-by", "Licensed under CC BY 4.0.", ["cc by"]),
     ("cc-by", "Licensed under a Creative Commons Attribution 4.0 International License",
      ["creative commons attribution"]),
+    ("cc0", "Licensed under CC0 1.0.", ["cc0"]),
+    ("cc0", "has waived all copyright and related or neighboring rights to",
+     ["waived all copyright and related or neighboring rights"]),
 ]
+#: Longer phrases that name another licence than the mandatory phrase they begin with.
+OTHER_FORMS = {"cc by": ["cc by nc", "cc by sa", "cc by nd"]}
 RARE_WORDS = 4
 #: Rare words that must agree on where a notice starts, and share of its words that must match there.
 AGREEING = 2
@@ -114,7 +126,9 @@ class NoticeIndex:
         words = hashed_words(texts, NOT_ALPHANUMERIC)
         keys = np.array(sorted(self.postings), np.uint64)
         phrases = [(hashes(phrase), label) for phrase, label in PHRASES.items()]
-        notices = [(label, hashes(text), [hashes(p) for p in needed]) for label, text, needed in NOTICES]
+        notices = [(label, hashes(text), [hashes(p) for p in needed],
+                    [hashes(other) for p in needed for other in OTHER_FORMS.get(p, [])])
+                   for label, text, needed in NOTICES]
         wanted = np.unique(np.concatenate([keys, *[phrase[:1] for phrase, _ in phrases]]))
         at = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, words.hashes), len(wanted) - 1)] == words.hashes)
         hits = np.searchsorted(at, words.rows)
@@ -140,13 +154,14 @@ class NoticeIndex:
             for notice, place in self.postings.get(word, []):
                 votes[notice, int(i - first) - place].add(word)
         for (notice, start), agreeing in votes.items():
-            label, expected, needed = notices[notice]
+            label, expected, needed, others = notices[notice]
             if len(agreeing) < AGREEING:
                 continue
             begin = max(start, 0)
             there = own[begin : start + len(expected)]
             share = float((there == expected[begin - start :][: len(there)]).sum() / len(expected))
-            if share >= LEAST_SHARE and all(len(places(there, phrase)) for phrase in needed):
+            if (share >= LEAST_SHARE and all(len(places(there, phrase)) for phrase in needed)
+                    and not any(len(places(there, phrase)) for phrase in others)):
                 found.add(label)
                 score = max(score, share)
         return sorted(starts), sorted(labels), sorted(labels | found), score
