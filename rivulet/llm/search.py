@@ -32,7 +32,7 @@ LENGTH_PART = 75
 BLOCK_QUERIES = 2000
 BLOCK_WORDS = 200_000
 #: Scores computed at once.
-SCORED = 1 << 19
+SCORED = 1 << 17
 
 BAGS = T.StructType([T.StructField("id", T.LongType()), T.StructField("terms", T.LongType()),
                      T.StructField("bag", T.BinaryType())])
@@ -160,9 +160,11 @@ def rank_block(texts: DataFrame, queries: list[str | None], top: int) -> DataFra
             for part in (batch.slice(at, step) for at in range(0, batch.num_rows, step)):
                 scores = scorer.value.scores(part.column("norm").to_numpy(), part.column("bag"))
                 row, query = np.nonzero((scores > 0) & (scores >= least))
-                rows = part.take(pa.array(row))
-                found = pa.table([pa.array(query), pa.array(scores[row, query]), *map(rows.column, BEST.names[2:])],
-                                 schema=BEST_TYPE)
+                found = best_of(pa.table({"query": query, "score": scores[row, query], "row": row,
+                                          "first_id": part.column("first_id").take(pa.array(row))}), top)
+                # Only now are the bags copied, for at most ``top`` rows of each query.
+                rows = part.take(pa.array(found["row"].to_numpy()))
+                found = pa.table([found["query"], found["score"], *map(rows.column, BEST.names[2:])], schema=BEST_TYPE)
                 best = best_of(pa.concat_tables([best, found]), top)
                 number, count = np.unique(best["query"].to_numpy(), return_counts=True)
                 lowest = best["score"].to_numpy()[np.cumsum(count) - 1]
