@@ -37,8 +37,11 @@ SCORE_SCALE = 1_000_000
 #: Size of the bit table (16 MB).  A fuller table lets more infrequent runs into the second pass.
 TABLE_BITS = 27
 #: Fingerprints that a task gathers before it passes them on, and phrases spelled out at once.
-GATHERED = 4_000_000
-SPELLED = 1 << 18
+GATHERED = 2_000_000
+SPELLED = 1 << 17
+#: Bytes of text hashed at once, and spelled out at once.
+HASHED_BYTES = 1 << 20
+SPELLED_BYTES = 1 << 21
 #: Parts into which each group's phrases are dealt before its best are chosen.
 PARTS = 64
 
@@ -50,7 +53,7 @@ LOWER[65:91] += 32
 
 FINGERPRINTS = T.StructType([T.StructField("fingerprint", T.LongType()), T.StructField("count", T.LongType())])
 PHRASES = T.StructType([T.StructField("group", T.StringType()), T.StructField("phrase", T.StringType()),
-                        T.StructField("count", T.LongType()), T.StructField("seen_in", T.StringType())])
+                        T.StructField("count", T.LongType()), T.StructField("seen_in", T.LongType())])
 
 
 def words_in_pieces(texts: pa.Array) -> tuple[HashedWords, np.ndarray]:
@@ -88,7 +91,7 @@ def frequent_fingerprints(texts: DataFrame, widths: range, least: int) -> DataFr
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
-            for part in bounded_slices(batch, "text"):
+            for part in bounded_slices(batch, "text", HASHED_BYTES):
                 words, text = words_in_pieces(part.column("text"))
                 salt = group_salts(part.column("group"))[text]
                 found = [fingerprints(words, width, salt)[0] for width in widths]
@@ -140,9 +143,10 @@ def spelled(words: HashedWords, at: np.ndarray, width: int) -> pa.Array:
 def count_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
     """``group``, ``phrase``, ``count`` and ``seen_in`` of all phrases that occur ``least`` times or more.
 
-    ``texts`` has the string columns ``group``, ``id`` and ``text``, without nulls in ``group``.
+    ``texts`` has a number ``id`` and the strings ``group`` and ``text``, without nulls in ``group``.
     Phrases have up to ``longest`` words.  The empty phrase stands for all words of a group;
-    it is listed however few they are.  ``seen_in`` is the id of one text that has the phrase.
+    it is listed however few they are.  ``seen_in`` is the smallest known id of a text
+    that has the phrase.
     """
     spark = texts.sparkSession
     ship_package(spark)
@@ -150,7 +154,7 @@ def count_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded_slices(batch, "text"):
+            for part in bounded_slices(batch, "text", SPELLED_BYTES):
                 yield from phrases_of(part)
 
     def phrases_of(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -161,7 +165,7 @@ def count_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST)
         totals = np.bincount(group, minlength=len(coded.dictionary)).astype(np.int64)
         yield pa.RecordBatch.from_arrays(
             [coded.dictionary.cast(pa.string()), pa.array([""] * len(totals)), pa.array(totals),
-             pa.nulls(len(totals), pa.string())], names=PHRASES.names)
+             pa.nulls(len(totals), pa.int64())], names=PHRASES.names)
         usable = np.ones(len(text) + 1, bool)
         for width in range(1, longest + 1):
             keys, at = fingerprints(words, width, salt)
@@ -177,7 +181,7 @@ def count_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST)
             pairs, first, counts = np.unique(pairs, return_index=True, return_counts=True)
             columns = [coded.dictionary.take(pa.array(pairs % len(totals))).cast(pa.string()),
                        found.dictionary.take(pa.array(pairs // len(totals))).cast(pa.string()), pa.array(counts),
-                       part.column("id").take(pa.array(text[at[first]])).cast(pa.string())]
+                       part.column("id").take(pa.array(text[at[first]]))]
             yield from pa.table(columns, names=PHRASES.names).to_batches(max_chunksize=100_000)
 
     return texts.mapInArrow(spell, PHRASES).groupBy("group", "phrase").agg(
@@ -227,7 +231,7 @@ def mine_collocations(docs: DataFrame, group_column: str = "lang", id_column: st
     are empty, and repeated rows count each time.  Without texts there are no phrases.
     """
     texts = docs.select(F.coalesce(docs[f"`{group_column}`"].cast("string"), F.lit("und")).alias("group"),
-                        docs[f"`{id_column}`"].cast("string").alias("id"), docs[f"`{text_column}`"].alias("text"))
+                        docs[f"`{id_column}`"].cast("long").alias("id"), docs[f"`{text_column}`"].alias("text"))
     counted = saved(count_phrases(texts, longest, least), "phrases")
     best_first = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # One group may hold most phrases, so parts of it are ranked first.

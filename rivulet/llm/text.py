@@ -30,14 +30,14 @@ WHITESPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def bounded_slices(batch: pa.RecordBatch, text_column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows holding about SLICE_BYTES of text, one row at least."""
+def bounded_slices(batch: pa.RecordBatch, text_column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows holding at most ``most`` bytes of text, or a single row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text_column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     first = 0
     while first < batch.num_rows:
         before = ends[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+        last = max(first + 1, int(np.searchsorted(ends, before + most, side="right")))
         yield batch.slice(first, last - first)
         first = last
 

@@ -71,7 +71,7 @@ def test_colliding_fingerprints_do_not_add_up(spark, docs, monkeypatch):
 
 
 def test_phrase_is_seen_in_a_text_that_has_it(spark, docs):
-    texts = {str(r[0]): (r[1] or "").translate(LOWER) for r in odd_rows()}
+    texts = {r[0]: (r[1] or "").translate(LOWER) for r in odd_rows()}
     for row in collocations.mine_collocations(docs, least=4).collect():
         assert re.search(re.escape(row.phrase).replace(r"\ ", r"[ \t]+"), texts[row.seen_in])
 
@@ -79,7 +79,7 @@ def test_phrase_is_seen_in_a_text_that_has_it(spark, docs):
 def test_scores_are_exact_beyond_64_bits(spark):
     big = 10**13
     counted = spark.createDataFrame([("en", "", 3 * big, None), ("en", "a", big + 7, None), ("en", "b", big + 1, None),
-                                     ("en", "a b", big - 3, "1")], "`group` string, phrase string, count long, seen_in string")
+                                     ("en", "a b", big - 3, 1)], "`group` string, phrase string, count long, seen_in long")
     row = collocations.score_phrases(counted).first()
     assert row.score == 10**6 * (big - 3) ** 2 // ((big + 7) * (big + 1))
 
