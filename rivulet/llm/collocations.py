@@ -19,7 +19,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +37,7 @@ SCORE_SCALE = 1_000_000
 TABLE_BITS = 27
 #: Fingerprints that a task gathers before it passes them on, and phrases spelled out at once.
 GATHERED = 2_000_000
+PHRASES_GATHERED = 1_000_000
 SPELLED = 1 << 17
 #: Bytes of text hashed at once, and spelled out at once.
 HASHED_BYTES = 1 << 20
@@ -153,19 +153,34 @@ def count_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST)
     table = spark.sparkContext.broadcast(bit_table(frequent_fingerprints(texts, range(1, max(longest, 2)), least)))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
         for batch in batches:
             for part in bounded_slices(batch, "text", SPELLED_BYTES):
-                yield from phrases_of(part)
+                for found in phrases_of(part):
+                    parts.append(found)
+                    size += len(found)
+                    if size > PHRASES_GATHERED:
+                        parts = [summed(parts)]
+                        # Phrases seen once in all this text would only fill the memory.
+                        if len(parts[0]) > PHRASES_GATHERED // 2:
+                            yield from parts.pop().to_batches(max_chunksize=100_000)
+                        size = sum(map(len, parts))
+        if parts:
+            yield from summed(parts).to_batches(max_chunksize=100_000)
+
+    def summed(parts: list[pa.Table]) -> pa.Table:
+        found = pa.concat_tables(parts).group_by(["group", "phrase"], use_threads=False).aggregate(
+            [("count", "sum"), ("seen_in", "min")])
+        return found.select(["group", "phrase", "count_sum", "seen_in_min"]).rename_columns(PHRASES.names)
 
-    def phrases_of(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def phrases_of(part: pa.RecordBatch) -> Iterator[pa.Table]:
         words, text = words_in_pieces(part.column("text"))
         coded = part.column("group").dictionary_encode()
         group = coded.indices.to_numpy(zero_copy_only=False)[text]
         salt = group_salts(part.column("group"))[text]
         totals = np.bincount(group, minlength=len(coded.dictionary)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [coded.dictionary.cast(pa.string()), pa.array([""] * len(totals)), pa.array(totals),
-             pa.nulls(len(totals), pa.int64())], names=PHRASES.names)
+        yield pa.table([coded.dictionary.cast(pa.string()), pa.array([""] * len(totals)), pa.array(totals),
+                        pa.nulls(len(totals), pa.int64())], names=PHRASES.names)
         usable = np.ones(len(text) + 1, bool)
         for width in range(1, longest + 1):
             keys, at = fingerprints(words, width, salt)
@@ -182,7 +197,7 @@ def count_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST)
             columns = [coded.dictionary.take(pa.array(pairs % len(totals))).cast(pa.string()),
                        found.dictionary.take(pa.array(pairs // len(totals))).cast(pa.string()), pa.array(counts),
                        part.column("id").take(pa.array(text[at[first]]))]
-            yield from pa.table(columns, names=PHRASES.names).to_batches(max_chunksize=100_000)
+            yield pa.table(columns, names=PHRASES.names)
 
     return texts.mapInArrow(spell, PHRASES).groupBy("group", "phrase").agg(
         F.sum("count").alias("count"), F.min("seen_in").alias("seen_in")).filter(

@@ -70,15 +70,15 @@ def schedule(sources: DataFrame, slots: int) -> DataFrame:
     return drawn.union(missed).withColumn("nth", nth.cast("long"))
 
 
-def end_to_end(docs: DataFrame) -> DataFrame:
-    """Add ``start``: the words of its source before each document, in shuffled order.
+def end_to_end(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add ``start``, the words of its source before each document in shuffled order, and the columns of ``plan``.
 
     A source may hold most documents, so sums run within parts of it, and over the parts.
     """
     dealt = docs.withColumn("order", F.xxhash64("id", F.lit("mix"))).withColumn("part", F.pmod("order", F.lit(PARTS)))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     parts = dealt.groupBy("source_id", "part").agg(F.sum("size").alias("words")).select(
-        "source_id", "part", F.sum("words").over(before.partitionBy("source_id").orderBy("part")).alias("earlier"))
+        "source_id", "part", F.sum("words").over(before.partitionBy("source_id").orderBy("part")).alias("earlier")).join(plan, "source_id")
     within = F.sum("size").over(before.partitionBy("source_id", "part").orderBy("order", "id", "row"))
     return dealt.withColumn("within", within).join(parts, ["source_id", "part"]).withColumn(
         "start", F.coalesce("within", F.lit(0)) + F.coalesce("earlier", F.lit(0))).drop("order", "part", "within", "earlier")
@@ -98,7 +98,7 @@ def mix_sources(docs: DataFrame, sources: DataFrame, repeats: int = REPEATS) ->
     turns = saved(schedule(sources, max(1, min(SLOTS, total // LEAST_BLOCK))), "schedule")
     plan = sources.join(turns.groupBy("source_id").agg(F.count("*").alias("turns")), "source_id").select(
         "source_id", "source_size", F.floor("target").alias("wanted"), F.ceil(F.col("target") / F.col("turns")).alias("block"))
-    placed = end_to_end(docs.filter("size > 0")).join(plan, "source_id")
+    placed = end_to_end(docs.filter("size > 0"), plan)
     taken = placed.withColumn("since", F.explode(F.expr(
         f"transform(sequence(0, {repeats - 1}), again -> start + again * source_size)"))).withColumn(
         "until", F.least(F.col("since") + F.col("size"), F.col("wanted"))).filter("since < until")
