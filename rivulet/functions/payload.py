@@ -18,6 +18,8 @@ ENVELOPE_DDL = ("topic STRING, msg_partition INT, msg_offset BIGINT, msg_ts TIME
 # What Spark's parser allows beyond the JSON standard is turned off.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+PAYLOAD_HASH = "payload hash"
+
 
 def payload_text(value: Column) -> Column:
     """The payload bytes reinterpreted as text, without any repair."""
@@ -41,12 +43,20 @@ def parse_payload(value: Column, schema: StructType | DataType | str) -> Column:
     fields are all NULL.
     """
     text = payload_text(value)
-    # A payload is one JSON value if an array of it and one more object has two
-    # elements.  Anything else, such as text after the object, fails the parse.
+    # The payload is parsed as the first element of an array whose second one holds a hash of
+    # the payload.  Only a single JSON value leaves two elements and the hash in its place; text
+    # after the object, even if it closes the array, does not.
     kind = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    both = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(kind), STRICT_JSON)
-    one = F.transform(F.array(both), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
-    return F.when(F.is_valid_utf8(text), one[0])
+    marked = T.ArrayType(T.StructType([*kind.fields, T.StructField(PAYLOAD_HASH, T.LongType())]))
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{PAYLOAD_HASH}":'), F.xxhash64(text).cast("string"),
+                                F.lit("}]")), marked, STRICT_JSON)
+
+    def whole(parsed: Column) -> Column:
+        fields = F.struct(*[parsed[0].getField(f.name).alias(f.name) for f in kind.fields])
+        return F.when((F.size(parsed) == 2) & (parsed[1].getField(PAYLOAD_HASH) == F.xxhash64(text))
+                      & parsed[0].isNotNull(), fields)
+
+    return F.when(F.is_valid_utf8(text), F.transform(F.array(both), whole)[0])
 
 
 def encode_json(*cols: Column | str) -> Column:

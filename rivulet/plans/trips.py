@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from rivulet.functions.datetimes import timestamp_sql
 from rivulet.functions.payload import decode_payload, encode_json
 from rivulet.operators.rules import apply_rules
 from rivulet.plans.product import (
@@ -34,8 +35,7 @@ TRIP_METRICS = ProductSpec(
     product_name="trip_metrics", topic="trips",
     bronze_ddl="vendor_id STRING, pickup_datetime STRING, dropoff_datetime STRING, passenger_count INT, "
                "trip_distance DOUBLE, rate_code_id INT, payment_type INT, fare_amount DOUBLE, tip_amount DOUBLE",
-    transformations=("CAST(pickup_datetime AS TIMESTAMP) AS pickup_datetime",
-                     "CAST(dropoff_datetime AS TIMESTAMP) AS dropoff_datetime"),
+    transformations=tuple(f"{timestamp_sql(c)} AS {c}" for c in ("pickup_datetime", "dropoff_datetime")),
     enrichments=("ROUND((unix_timestamp(dropoff_datetime) - unix_timestamp(pickup_datetime)) / 60, 2) "
                  "AS trip_duration_minutes",),
     filters=("fare_amount > 0 AND trip_distance > 0",), group_by=("vendor_id",),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from rivulet.functions.datetimes import read_timestamp
 from rivulet.functions.payload import STRICT_JSON
 from rivulet.session import PRODUCT_SQL_CONF, sql_conf
 
@@ -26,9 +27,11 @@ def http_ok(status: Column) -> Column:
 
 def json_document(body: Column) -> Column:
     """The body as one line of JSON, or NULL unless all of it is one valid array or object."""
-    # A body is one JSON value if an array of it and one more number has two elements.
-    both = F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), "ARRAY<STRING>", STRICT_JSON)
-    one = F.transform(F.array(both), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
+    # A body is one JSON value if an array of it and its hash has two elements, the hash last.
+    # Text that closes the array itself cannot bring the hash along.
+    own = F.xxhash64(body).cast("string")
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(","), own, F.lit("]")), "ARRAY<STRING>", STRICT_JSON)
+    one = F.transform(F.array(both), lambda parsed: F.when((F.size(parsed) == 2) & (parsed[1] == own), parsed[0]))
     return F.when(body.rlike(r"^[ \t\r\n]*[\[{]"), one[0])
 
 
@@ -63,7 +66,7 @@ def parse_records(items: DataFrame, text_col: str = "record_json") -> DataFrame:
         parsed = items.select(*rest, F.from_json(F.col(text_col), RECORD_TEXT_DDL).alias("_r"))
         fields = [F.col("_r").getField(f).alias(f) for f in RECORD_FIELDS]
         fields[RECORD_FIELDS.index("updated_at")] = \
-            F.col("_r").getField("updated_at").cast("timestamp").alias("updated_at")
+            read_timestamp(F.col("_r").getField("updated_at")).alias("updated_at")
         return parsed.select(*rest, *fields)
 
 
