@@ -139,7 +139,8 @@ class ProductPipeline:
         return self.locations.table(getattr(self.spec, f"{layer}_table"))
 
     def checkpoint(self, layer: str) -> str:
-        return self.locations.checkpoint(getattr(self.spec, f"{layer}_table"))
+        """Where the layer's progress is kept: where the spec says, or beside the tables."""
+        return getattr(self.spec, f"{layer}_checkpoint") or self.locations.checkpoint(getattr(self.spec, f"{layer}_table"))
 
     def _conf(self, streaming_state: bool = False):
         settings = dict(PRODUCT_SQL_CONF)

@@ -26,7 +26,8 @@ class ProductSpec:
     applied in order; ``filters`` are predicates that must all be TRUE;
     ``group_by`` holds column names or expressions and ``expressions`` the
     aliased aggregates of the gold table.  Table names are opaque strings that
-    a :class:`rivulet.plans.product.ProductLocations` maps to storage.
+    a :class:`rivulet.plans.product.ProductLocations` maps to storage.  A layer's
+    checkpoint is where its progress is kept; empty means a folder beside the tables.
     """
 
     product_name: str
@@ -41,6 +42,9 @@ class ProductSpec:
     bronze_table: str = ""
     silver_table: str = ""
     gold_table: str = ""
+    bronze_checkpoint: str = ""
+    silver_checkpoint: str = ""
+    gold_checkpoint: str = ""
 
     @classmethod
     def from_mapping(cls, row: Mapping[str, Any]) -> ProductSpec:
@@ -61,6 +65,9 @@ class ProductSpec:
             bronze_table=row.get("bronze_table") or f"bronze.{row['product_name']}",
             silver_table=row.get("silver_table") or f"silver.{row['product_name']}",
             gold_table=row.get("gold_table") or f"gold.{row['product_name']}",
+            bronze_checkpoint=row.get("bronze_checkpoint") or "",
+            silver_checkpoint=row.get("silver_checkpoint") or "",
+            gold_checkpoint=row.get("gold_checkpoint") or "",
         )
 
     @classmethod
@@ -69,7 +76,8 @@ class ProductSpec:
 
         The layout has ``source.topic``, ``bronze.{table, schema_string}``,
         ``silver.{table, transformations, enrichments, filters}`` and
-        ``gold.{table, aggregation.{group_by, window, expressions}}``.
+        ``gold.{table, aggregation.{group_by, window, expressions}}``; each layer
+        may name its ``checkpoint_path``.
         """
         bronze = product.get("bronze", {})
         silver = product.get("silver", {})
@@ -89,14 +97,22 @@ class ProductSpec:
             "bronze_table": bronze.get("table"),
             "silver_table": silver.get("table"),
             "gold_table": gold.get("table"),
+            "bronze_checkpoint": bronze.get("checkpoint_path"),
+            "silver_checkpoint": silver.get("checkpoint_path"),
+            "gold_checkpoint": gold.get("checkpoint_path"),
         })
 
     def with_gold(self, group_by: Sequence[str], expressions: Sequence[str],
                   time_window: TimeWindow | None = None, gold_table: str | None = None) -> ProductSpec:
-        """The same product with a different gold aggregation."""
+        """The same product with a different gold aggregation.
+
+        A new gold table starts from a checkpoint of its own.
+        """
+        same = gold_table in (None, self.gold_table)
         return dataclasses.replace(
             self, group_by=tuple(group_by), expressions=tuple(expressions),
-            time_window=time_window, gold_table=gold_table or self.gold_table)
+            time_window=time_window, gold_table=gold_table or self.gold_table,
+            gold_checkpoint=self.gold_checkpoint if same else "")
 
 
 def load_specs(spark: SparkSession, path: str) -> list[ProductSpec]:

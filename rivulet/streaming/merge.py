@@ -15,12 +15,16 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def quoted(name: str, parts: bool = True) -> str:
+    """A name in back quotes; dots separate its parts unless ``parts`` is off."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in (name.split(".") if parts else [name]))
+
+
 def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    return quoted(name, parts=False)
 
 
 def merge_statement(target: str, source_view: str, keys: Sequence[str],
@@ -48,11 +52,7 @@ class MergeTable:
         self.table_format = table_format
 
     def exists(self) -> bool:
-        try:
-            self.spark.table(self.name)
-            return True
-        except AnalysisException:
-            return False
+        return self.spark.catalog.tableExists(self.name)
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         """Create the table from the first batch, then merge every later one."""
@@ -63,9 +63,12 @@ class MergeTable:
         view = f"rivulet_changes_{batch_id}_{uuid.uuid4().hex[:8]}"
         changes.createOrReplaceTempView(view)
         try:
-            session.sql(merge_statement(self.name, view, self.keys, self.order_by))
+            self.merge(session, merge_statement(quoted(self.name), view, self.keys, self.order_by))
         finally:
             session.catalog.dropTempView(view)
 
+    def merge(self, session: SparkSession, statement: str) -> None:
+        session.sql(statement)
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
