@@ -46,3 +46,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
         grouped = df.agg(latest).where(F.col("_latest").isNotNull())
     return grouped.select(*[F.col(f"`{c}`") if c in keys else F.col("_latest").getField(c).alias(c)
                             for c in df.columns])
+
+
+def first_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """Of the rows with the same ``key``, only the one that comes first in ``order_by``.
+
+    Rows without a key are no repeats of each other and all stay.  Partial aggregates
+    leave one row per key and task before the shuffle.
+    """
+    alone = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
+    first = F.min_by(F.struct(*[F.col(f"`{c}`") for c in df.columns]), F.struct(*order_by))
+    return df.groupBy(F.col(key).alias("key"), alone.alias("alone")).agg(first.alias("first")).select("first.*")

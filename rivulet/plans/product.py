@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from rivulet.functions.payload import parse_payload
 from rivulet.operators.rollup import key_names, rollup
 from rivulet.operators.rules import apply_filters, apply_rules
-from rivulet.session import PRODUCT_SQL_CONF, ROCKSDB_PROVIDER, sql_conf
+from rivulet.session import PRODUCT_SQL_CONF, ROCKSDB_CONF, ROCKSDB_PROVIDER, sql_conf
 from rivulet.spec import ProductSpec
 from rivulet.streaming.tables import (
     KeyedTable,
@@ -145,10 +145,8 @@ class ProductPipeline:
     def _conf(self, streaming_state: bool = False):
         settings = dict(PRODUCT_SQL_CONF)
         if streaming_state and self.state_store:
-            settings["spark.sql.streaming.stateStore.providerClass"] = self.state_store
-            if self.state_store == ROCKSDB_PROVIDER:
-                # Commit only the changed keys per micro-batch, not a snapshot of all state.
-                settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+            settings |= ROCKSDB_CONF if self.state_store == ROCKSDB_PROVIDER else {
+                "spark.sql.streaming.stateStore.providerClass": self.state_store}
         return sql_conf(self.spark, settings)
 
     # -- pure layers -----------------------------------------------------

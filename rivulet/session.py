@@ -18,6 +18,11 @@ PRODUCT_SQL_CONF = {
 }
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State off the JVM heap, of which each micro-batch stores only the changed keys.
+ROCKSDB_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @contextlib.contextmanager
