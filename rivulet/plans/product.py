@@ -17,8 +17,9 @@ micro-batch changes.  Layers share only tables.
 
 from __future__ import annotations
 
+import contextlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -142,12 +143,17 @@ class ProductPipeline:
         """Where the layer's progress is kept: where the spec says, or beside the tables."""
         return getattr(self.spec, f"{layer}_checkpoint") or self.locations.checkpoint(getattr(self.spec, f"{layer}_table"))
 
-    def _conf(self, streaming_state: bool = False):
+    @contextlib.contextmanager
+    def _conf(self, streaming_state: bool = False) -> Iterator[None]:
+        """Settings and functions under which the product's rules are compiled."""
         settings = dict(PRODUCT_SQL_CONF)
         if streaming_state and self.state_store:
             settings |= ROCKSDB_CONF if self.state_store == ROCKSDB_PROVIDER else {
                 "spark.sql.streaming.stateStore.providerClass": self.state_store}
-        return sql_conf(self.spark, settings)
+        with sql_conf(self.spark, settings):
+            for function in self.spec.functions:
+                self.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function}")
+            yield
 
     # -- pure layers -----------------------------------------------------
     def bronze_frame(self, messages: DataFrame) -> DataFrame:

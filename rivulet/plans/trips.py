@@ -25,7 +25,7 @@ from rivulet.plans.product import (
     refine,
 )
 from rivulet.session import PRODUCT_SQL_CONF, new_run_dir, sql_conf
-from rivulet.sources.topics import FileTopic, topic_tables
+from rivulet.sources.topics import FileTopic, header, headers, topic_tables
 from rivulet.spec import ProductSpec, TimeWindow, find_spec, load_specs
 
 MESSAGE_KEY = ("msg_partition", "msg_offset")
@@ -323,3 +323,57 @@ def trip_zone_demand_product(spark: SparkSession, data_dir: str) -> DataFrame:
                  "trip_zone_demand_product")
     p.refresh()
     return p.read_gold()
+
+
+# -- rejected messages -------------------------------------------------------
+
+def rejected_trips(messages: DataFrame) -> DataFrame:
+    """Messages that the trip product's filters reject: the payload, with origin and reason as headers.
+
+    A payload without a single readable field is ``unreadable``; otherwise a value that the
+    filters need is missing (``missing_value``), or it is there and fails them (``not_positive``).
+    """
+    spark = messages.sparkSession
+    schema = ddl_schema(spark, TRIP_METRICS.bronze_ddl)
+    with sql_conf(spark, PRODUCT_SQL_CONF):
+        parsed = parse_messages(messages, schema, keep=(*MESSAGE_KEY, "value"))
+        passed = reduce(lambda a, b: a & b, [F.expr(p) for p in TRIP_METRICS.filters])
+        reason = (F.when(reduce(lambda a, b: a & b, [F.col(c).isNull() for c in schema.fieldNames()]), "unreadable")
+                  .when(F.col("fare_amount").isNull() | F.col("trip_distance").isNull(), "missing_value")
+                  .otherwise("not_positive"))
+        return parsed.where(~F.coalesce(passed, F.lit(False))).select("value", headers(
+            partition=F.col("msg_partition"), offset=F.col("msg_offset"), reason=reason))
+
+
+def publish_rejected_trips(spark: SparkSession, source: FileTopic, dead_letters: FileTopic, checkpoint: str) -> None:
+    """Send what has been rejected since the last run to the dead-letter topic."""
+    dead_letters.publish_stream(rejected_trips(source.read_stream(spark)), checkpoint, "trip_dead_letters")
+
+
+def trip_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip message that silver rejects, published with its reason to a dead-letter topic."""
+    root = new_run_dir(spark, "trip_dead_letters")
+    topic = FileTopic(f"{root}/topics/trips_rejected")
+    publish_rejected_trips(spark, topic_tables(data_dir)["trips"], topic, f"{root}/checkpoints/trips_rejected")
+    return topic.read_with_headers(spark).select(
+        header("partition").cast("int").alias("msg_partition"), header("offset").cast("bigint").alias("msg_offset"),
+        "value", header("reason").alias("reason"))
+
+
+# -- rules with functions of their own ---------------------------------------
+
+#: Reads every datetime that the trip product reads, and month-first ones too.
+READ_TIME = f"""read_time(text STRING) RETURNS TIMESTAMP RETURN coalesce(
+    {timestamp_sql("text")},
+    CASE WHEN text RLIKE r'^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}\z'
+         THEN try_to_timestamp(text, 'MM/dd/yyyy HH:mm') END)"""
+
+
+def trip_custom_function_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip product with a function of its owner in a rule, which also reads month-first pickups."""
+    spec = dataclasses.replace(
+        TRIP_METRICS, functions=(READ_TIME,),
+        transformations=("read_time(pickup_datetime) AS pickup_datetime", *TRIP_METRICS.transformations[1:]))
+    p = pipeline(spark, data_dir, spec, "trip_custom_function_product")
+    p.refresh()
+    return p.read_gold()

@@ -81,6 +81,11 @@ def failure_reason() -> Column:
             .when(json_document(F.col("body")).isNull(), F.lit("unparseable")))
 
 
+def record_counts() -> Column:
+    """How many records a response holds, or NULL if it failed."""
+    return F.when(failure_reason().isNull(), F.size(body_items(F.col("body")))).cast("bigint")
+
+
 def fetch_failures(responses: DataFrame) -> DataFrame:
     """Responses that yield no records: HTTP errors and unparseable 2xx bodies."""
     return (responses.select("response_id", "source_name", "fetched_at", "status_code",

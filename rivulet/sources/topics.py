@@ -11,9 +11,24 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from rivulet.functions.payload import ENVELOPE_DDL
+from rivulet.streaming.tables import drain
+
+# What a message says about itself beside its payload, as Kafka's headers do.
+HEADERS_DDL = "headers ARRAY<STRUCT<key: STRING, value: BINARY>>"
+
+
+def headers(**values: Column) -> Column:
+    """Message headers holding the text of each value; NULL values are kept as such."""
+    return F.array(*[F.struct(F.lit(key).alias("key"), value.cast("string").cast("binary").alias("value"))
+                     for key, value in values.items()]).alias("headers")
+
+
+def header(name: str) -> Column:
+    """The text of a message's header of this name."""
+    return F.filter("headers", lambda h: h["key"] == name)[0]["value"].cast("string")
 
 
 @dataclass(frozen=True)
@@ -54,6 +69,20 @@ class FileTopic:
         cols = [c for c in ("topic", "msg_key", "value") if c in messages.columns]
         messages.select(*cols).write.mode("append").parquet(self.folder)
 
+    def publish_stream(self, messages: DataFrame, checkpoint: str, name: str | None = None) -> None:
+        """Publish a stream of messages (``value``, optionally ``msg_key`` and ``headers``), then stop.
+
+        The checkpoint keeps what has been published, so each message is published once.
+        """
+        cols = [c for c in ("msg_key", "value", "headers") if c in messages.columns]
+        writer = (messages.select(*cols).writeStream.format("parquet").option("path", self.folder)
+                  .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+        drain((writer.queryName(name) if name else writer).start())
+
+    def read_with_headers(self, spark: SparkSession) -> DataFrame:
+        """All messages with their headers."""
+        return spark.read.schema(f"{ENVELOPE_DDL}, {HEADERS_DDL}").options(**self._options()).parquet(self.folder)
+
 
 @dataclass(frozen=True)
 class TextTopic:
@@ -133,6 +162,20 @@ class KafkaTopic:
                 **{k: v for k, v in self.options.items() if k.startswith("kafka.")}}
         messages.select("value").write.format("kafka").options(**opts).save()
 
+    def publish_stream(self, messages: DataFrame, checkpoint: str, name: str | None = None) -> None:
+        """Publish a stream of messages (``value``, optionally ``msg_key`` and ``headers``), then stop.
+
+        The checkpoint keeps what has been published.  Kafka may still receive the messages of a
+        stopped micro-batch twice; headers that name their origin let readers tell.
+        """
+        cols = [F.col("msg_key").alias("key")] if "msg_key" in messages.columns else []
+        cols += [F.col(c) for c in ("value", "headers") if c in messages.columns]
+        opts = {"kafka.bootstrap.servers": self.bootstrap_servers, "topic": self.topic, "includeHeaders": "true",
+                **{k: v for k, v in self.options.items() if k.startswith("kafka.")}}
+        writer = (messages.select(*cols).writeStream.format("kafka").options(**opts)
+                  .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+        drain((writer.queryName(name) if name else writer).start())
+
 
 def topic_tables(sf_dir: str) -> dict[str, FileTopic]:
     """The file stand-ins of the ``trips`` and ``dispatch`` topics in a data folder."""

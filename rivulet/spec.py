@@ -28,6 +28,9 @@ class ProductSpec:
     aliased aggregates of the gold table.  Table names are opaque strings that
     a :class:`rivulet.plans.product.ProductLocations` maps to storage.  A layer's
     checkpoint is where its progress is kept; empty means a folder beside the tables.
+    ``functions`` are SQL functions that rules may call, each written as
+    ``name(parameter TYPE, ...) RETURNS TYPE RETURN <expr>``; functions that the
+    session knows already, such as registered Python ones, can be called too.
     """
 
     product_name: str
@@ -45,6 +48,7 @@ class ProductSpec:
     bronze_checkpoint: str = ""
     silver_checkpoint: str = ""
     gold_checkpoint: str = ""
+    functions: tuple[str, ...] = ()
 
     @classmethod
     def from_mapping(cls, row: Mapping[str, Any]) -> ProductSpec:
@@ -68,6 +72,7 @@ class ProductSpec:
             bronze_checkpoint=row.get("bronze_checkpoint") or "",
             silver_checkpoint=row.get("silver_checkpoint") or "",
             gold_checkpoint=row.get("gold_checkpoint") or "",
+            functions=tuple(row.get("functions") or ()),
         )
 
     @classmethod
@@ -77,7 +82,7 @@ class ProductSpec:
         The layout has ``source.topic``, ``bronze.{table, schema_string}``,
         ``silver.{table, transformations, enrichments, filters}`` and
         ``gold.{table, aggregation.{group_by, window, expressions}}``; each layer
-        may name its ``checkpoint_path``.
+        may name its ``checkpoint_path``, and the product its ``functions``.
         """
         bronze = product.get("bronze", {})
         silver = product.get("silver", {})
@@ -100,6 +105,7 @@ class ProductSpec:
             "bronze_checkpoint": bronze.get("checkpoint_path"),
             "silver_checkpoint": silver.get("checkpoint_path"),
             "gold_checkpoint": gold.get("checkpoint_path"),
+            "functions": product.get("functions"),
         })
 
     def with_gold(self, group_by: Sequence[str], expressions: Sequence[str],
