@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.llm.components import saved
-from rivulet.llm.text import NOT_ALPHANUMERIC, add_columns, hashed_words, packed, unpacked, windows
+from rivulet.llm.text import NOT_ALPHANUMERIC, add_columns, free_name, hashed_words, packed, unpacked, windows
 
 WIDTH = 10
 #: Benchmark words whose windows are held by the tasks at once.
@@ -33,45 +33,44 @@ HITS = T.StructType([
 
 
 class WindowSet:
-    """The windows of some benchmark items: their words, and the items they occur in."""
+    """The windows of some benchmark items: their hashes in order, and the word each starts at."""
 
     def __init__(self, items: list[tuple[str | None, str]], width: int):
-        self.items: dict[bytes, set[str]] = {}
-        hashes: dict[int, list[np.ndarray]] = {}
-        for item, text in items:
-            words = hashed_words(pa.array([text]), NOT_ALPHANUMERIC)
-            if not len(words.hashes):
-                continue
-            size = min(width, len(words.hashes))
-            found, starts = windows(words, size)
-            hashes.setdefault(size, []).append(found)
-            spelled = words.words_of(0, len(words.hashes))
-            for start in starts:
-                self.items.setdefault(b" ".join(spelled[start : start + size]), set()).update([item] if item else [])
-        self.filters = {}
-        for size, found in hashes.items():
+        self.names = [item for item, _ in items]
+        self.words = hashed_words(pa.array([text for _, text in items], pa.string()), NOT_ALPHANUMERIC)
+        self.item_of_word = self.words.row_of_word().astype(np.int32)
+        sizes = np.minimum(self.words.counts, width)
+        self.windows = {}
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            found, starts = windows(self.words, size)
+            own = sizes[self.item_of_word[starts]] == size
+            found, starts = found[own], starts[own].astype(np.int32)
+            order = np.argsort(found, kind="stable")
             marks = np.zeros(1 << FILTER_BITS, bool)
-            marks[np.concatenate(found) >> np.uint64(64 - FILTER_BITS)] = True
-            self.filters[size] = np.packbits(marks), np.unique(np.concatenate(found))
+            marks[found >> np.uint64(64 - FILTER_BITS)] = True
+            self.windows[size] = np.packbits(marks), found[order], starts[order]
 
     def find(self, texts: pa.Array) -> list[list]:
         """For each text: its words, the word ranges covered by windows, and the items hit."""
         words = hashed_words(texts, NOT_ALPHANUMERIC)
         ranges: list[list[int]] = [[] for _ in range(len(texts))]
         items: list[set[str]] = [set() for _ in range(len(texts))]
-        for size, (packed, hashes) in self.filters.items():
+        for size, (marks, hashes, places) in self.windows.items():
             found, starts = windows(words, size)
             key = found >> np.uint64(64 - FILTER_BITS)
-            maybe = np.flatnonzero(packed[key >> np.uint64(3)] >> (np.uint8(7) - (key & np.uint64(7)).astype(np.uint8)) & 1)
-            maybe = maybe[np.isin(found[maybe], hashes)]
-            rows = np.searchsorted(words.rows, starts[maybe], side="right") - 1
-            for row, start in zip(rows.tolist(), starts[maybe].tolist(), strict=True):
-                hit = self.items.get(b" ".join(words.words_of(start, start + size)))
-                if hit is not None:
+            maybe = np.flatnonzero(marks[key >> np.uint64(3)] >> (np.uint8(7) - (key & np.uint64(7)).astype(np.uint8)) & 1)
+            first, last = (np.searchsorted(hashes, found[maybe], side) for side in ("left", "right"))
+            hit = first < last
+            starts = starts[maybe[hit]]
+            rows = np.searchsorted(words.rows, starts, side="right") - 1
+            for row, start, a, b in zip(rows.tolist(), starts.tolist(), first[hit].tolist(), last[hit].tolist(), strict=True):
+                spelled = words.words_of(start, start + size)
+                same = [place for place in places[a:b].tolist() if self.words.words_of(place, place + size) == spelled]
+                if same:
                     at = start - int(words.rows[row])
                     ranges[row] += [at, at + size]
-                    items[row] |= hit
-        return [words.counts, [merged(r) for r in ranges], [sorted(x) for x in items]]
+                    items[row].update(self.names[self.item_of_word[place]] for place in same)
+        return [words.counts, [merged(r) for r in ranges], [sorted(x - {None}) for x in items]]
 
 
 def merged(ranges: list[int]) -> list[int]:
@@ -121,15 +120,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_column: str =
     found = None
     for block in item_blocks(benchmark, item_column, item_text_column):
         if found is not None:
-            renamed = found.withColumnsRenamed({"hit_ranges": "_ranges", "hit_items": "_items"})
-            docs = saved(renamed, "decontamination")
+            ranges, items = free_name(found, "earlier_ranges"), free_name(found, "earlier_items")
+            docs = saved(found.withColumnsRenamed({"hit_ranges": ranges, "hit_items": items}), "decontamination")
         shared = docs.sparkSession.sparkContext.broadcast(WindowSet(block, width))
         marked = add_columns(docs, text_column, HITS, lambda texts, shared=shared: shared.value.find(texts))
         if found is not None:
             marked = marked.withColumns({
-                "hit_ranges": merge_ranges(F.concat("hit_ranges", "_ranges")),
-                "hit_items": F.array_sort(F.array_union("hit_items", "_items")),
-            }).drop("_ranges", "_items")
+                "hit_ranges": merge_ranges(F.concat("hit_ranges", ranges)),
+                "hit_items": F.array_sort(F.array_union("hit_items", items)),
+            }).drop(ranges, items)
         found = marked
     return found
 

@@ -149,8 +149,8 @@ def discounts(of_count: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=4096)
 def mapped(path: str) -> np.ndarray:
-    """A stored array, mapped into memory; files without any key were never written."""
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else np.zeros(0, np.int64)
+    """A stored array, mapped into memory."""
+    return np.load(path, mmap_mode="r")
 
 
 @dataclass
@@ -162,6 +162,7 @@ class PairModel:
     starts: np.ndarray
     tokens: int
     pairs: int = 0
+    pair_files: np.ndarray | None = None
     pair_discounts: np.ndarray | None = None
     word_discounts: np.ndarray | None = None
     rest: float = 1.0
@@ -171,7 +172,9 @@ class PairModel:
         return int(self.starts[-1])
 
     def array(self, name: str, file: int) -> np.ndarray:
-        return mapped(f"{self.folder}/{name}-{file}.npy")
+        """A stored array; one without any key was never written, but any other must be there."""
+        filled = self.pair_files[file] if name.startswith("pair") else self.starts[file + 1] > self.starts[file]
+        return mapped(f"{self.folder}/{name}-{file}.npy") if filled else np.zeros(0, np.int64)
 
     def word_ids(self, keys: np.ndarray) -> np.ndarray:
         """Number of each word in the order of keys, -1 if it was not counted."""
@@ -316,10 +319,13 @@ def fit_pair_model(texts: DataFrame, text_column: str = "text") -> PairModel:
     stored = by_word.sortWithinPartitions("file", "key").mapInArrow(store_contexts, SIZES).collect()
 
     model.pairs = sum(row.total for row in stored)
+    model.pair_files = np.array([os.path.exists(f"{folder}/pairs-{n}.npy") for n in range(files)])
+    if sum(len(model.array("pairs", n)) for n in range(files)) != model.pairs:
+        raise FileNotFoundError(f"files of the model are missing in {folder}; is it mounted on all machines?")
     closing = sum(model.array("words_of_before", row.file).astype(np.int64) for row in stored)
     model.word_discounts = discounts(closing)
     model.pair_discounts = discounts(sum(model.array("pairs_of_count", n)[:4].astype(np.int64)
-                                         for n in range(files) if len(model.array("pairs_of_count", n))))
+                                         for n in np.flatnonzero(model.pair_files)))
     often = model.words - closing[0] - closing[1]
     model.rest = float(model.word_discounts[1:] @ [closing[0], closing[1], often]) / model.pairs
     return model

@@ -28,7 +28,10 @@ from rivulet.llm.workers import ship_package
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
-CACHED_WORDS = 600_000
+#: Memory for the ids of known words, what one of them takes beside its letters, and the longest one kept.
+CACHED_BYTES = 128 << 20
+WORD_BYTES = 200
+LONGEST_CACHED = 64
 
 #: A space between other white space belongs to one token with it.
 _JOINED_SPACE = re.compile(r"(?<=\s) (?=\s|\Z)")
@@ -51,6 +54,7 @@ class WordEncoder:
         encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens={})
         self.tokenize = encoding.encode_ordinary
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit numbers."""
@@ -58,12 +62,19 @@ class WordEncoder:
 
     def by_word(self, text: str) -> bytes:
         first, *words = text.split(" ")
-        if len(self.known) > CACHED_WORDS:
+        if self.known_bytes > CACHED_BYTES:
             self.known.clear()
-        known = self.known
+            self.known_bytes = 0
+        known, long = self.known, {}
         for word in set(words).difference(known):
-            known[word] = self.ids(f" {word}")
-        return self.ids(first) + b"".join(map(known.__getitem__, words))
+            ids = self.ids(f" {word}")
+            if len(word) > LONGEST_CACHED:
+                long[word] = ids
+            else:
+                known[word] = ids
+                self.known_bytes += WORD_BYTES + 4 * len(word)
+        ids_of = (lambda word: long[word] if word in long else known[word]) if long else known.__getitem__
+        return self.ids(first) + b"".join(map(ids_of, words))
 
     def ids(self, text: str) -> bytes:
         return array.array("I", self.tokenize(text)).tobytes()

@@ -156,8 +156,9 @@ def find_in(texts: list[str], model: BoostedTrees) -> list[list[dict]]:
         base = sorted(fixed_formats(text, numbers), key=lambda s: s[1])
         found.append([(start, BASE_KINDS.index(kind), end, kind, 1.0) for kind, start, end in base])
         reach = np.maximum.accumulate([end for _, _, end in base]) if base else []
+        starts = np.array([start for _, start, _ in base])
         for kind, start, end in proposals(text, numbers):
-            before = np.searchsorted([s for _, s, _ in base], end)
+            before = np.searchsorted(starts, end)
             if not before or reach[before - 1] <= start:
                 open_spans.append((at, start, end, kind))
                 rows.append(features(text, kind, start, end))

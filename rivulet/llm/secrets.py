@@ -30,30 +30,48 @@ EXAMPLE_OWNERS = 3
 #: From this many repositories of a single owner on, a credential no longer looks live.
 MANY_REPOSITORIES = 10
 
+#: Matches whose lengths are summed up together.
+RUN = 128
+
 _SPANS = "array<struct<start:int,kind_rank:int,end:int,kind:string,value:bigint>>"
 
 
 def spans_of(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
     """Start, end (in characters, end exclusive) and hashed value of each match of one kind.
 
-    The text between matches and the matches themselves alternate, so running
-    lengths give the places.
+    The text between matches and the matches themselves alternate, so running lengths give
+    the places.  Lengths are summed up within runs of RUN matches, then over the runs: growing
+    one array for all matches would take time by the square of their number.
     """
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
+    pieces = F.transform(F.arrays_zip(
+        F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value")), lambda p: F.struct(
+        F.length(p["gap"]).alias("gap"), F.coalesce(F.length(p["match"]), F.lit(0)).alias("match"),
+        F.length(p["value"]).alias("size"), F.xxhash64(p["value"]).alias("value")))
+    none = F.array().cast(_SPANS)
 
     def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
+        start = state["at"] + piece["gap"]
+        end = start + piece["match"]
         span = F.struct(start.alias("start"), F.lit(rank).alias("kind_rank"), end.alias("end"),
-                        F.lit(kind).alias("kind"), F.xxhash64(piece["value"]).alias("value"))
-        found = F.when(F.length(piece["value"]) >= least, F.array(span)).otherwise(F.array().cast(_SPANS))
+                        F.lit(kind).alias("kind"), piece["value"].alias("value"))
+        found = F.when(piece["size"] >= least, F.array(span)).otherwise(none)
         return F.struct(end.alias("at"), F.concat(state["spans"], found).alias("spans"))
 
-    none = F.array().cast(_SPANS)
-    return F.when(text.rlike(pattern), F.aggregate(
-        pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])).otherwise(none)
+    def in_runs(every: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(1), F.size(every), F.lit(RUN)), lambda first: F.slice(every, first, F.lit(RUN)))
+        return F.transform(runs, lambda run: F.aggregate(run, F.struct(F.lit(0).alias("at"), none.alias("spans")), add))
+
+    def joined(runs: Column) -> Column:
+        begins = F.aggregate(runs, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all")), lambda s, run: F.struct(
+            (s["at"] + run["at"]).alias("at"), F.concat(s["all"], F.array(s["at"])).alias("all")), lambda s: s["all"])
+        return F.flatten(F.zip_with(runs, begins, lambda run, begin: F.transform(run["spans"], lambda s: F.struct(
+            (s["start"] + begin).alias("start"), s["kind_rank"].alias("kind_rank"), (s["end"] + begin).alias("end"),
+            s["kind"].alias("kind"), s["value"].alias("value")))))
+
+    # Each step takes its array as a variable, so that it is computed once.
+    placed = F.transform(F.transform(F.array(pieces), in_runs), joined)[0]
+    return F.when(text.rlike(pattern), placed).otherwise(none)
 
 
 def ownership(candidates: DataFrame) -> DataFrame:

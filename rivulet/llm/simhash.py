@@ -178,9 +178,8 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     Rows without id are told apart by their text.
     """
-    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
-    keyed = packed(docs.withColumn("near_duplicate_key", key), text_column)
-    keyed = keyed.select("row", "text", F.col("row.near_duplicate_key").alias("key"))
+    keyed = packed(docs, text_column, key=F.struct(docs[f"`{id_column}`"].alias("id"),
+                                                   F.xxhash64(docs[f"`{text_column}`"]).alias("text")))
     groups = near_duplicates(keyed, "key")
     kept = groups.select(F.col("component_id").alias("key")).distinct()
     return unpacked(keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]), docs, text_column)

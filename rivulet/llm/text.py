@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -42,12 +42,6 @@ def bounded_slices(batch: pa.RecordBatch, text_column: str, most: int = SLICE_BY
         first = last
 
 
-def without(df: DataFrame, names: list[str]) -> DataFrame:
-    """``df`` less the columns of these names, in any case."""
-    taken = {name.lower() for name in names}
-    return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() not in taken])
-
-
 def add_columns(df: DataFrame, text_column: str, added: T.StructType,
                 annotate: Callable[..., list], also: Sequence[str] = ()) -> DataFrame:
     """Add columns computed from each text, beside all columns of ``df``.
@@ -57,29 +51,43 @@ def add_columns(df: DataFrame, text_column: str, added: T.StructType,
     is replaced.
     """
     ship_package(df.sparkSession)
-    fields = without(df, added.names).schema.fields
+    taken = {name.lower() for name in added.names}
+    kept = [i for i, c in enumerate(df.columns) if c.lower() not in taken]
+    given = [str(df.columns.index(c)) for c in (text_column, *also)]
     types = [to_arrow_type(f.dataType) for f in added]
+    # Columns go by their position, as Spark reads a dot in a name as a path.
+    fields = [T.StructField(str(i), df.schema[i].dataType) for i in kept]
+    fields += [T.StructField(f"added {f.name}", f.dataType) for f in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded_slices(batch, text_column):
+            for part in bounded_slices(batch, given[0]):
                 new = [pa.array(values, kind) if not isinstance(values, pa.Array) else values
-                       for values, kind in zip(annotate(*map(part.column, [text_column, *also])), types, strict=True)]
-                old = [part.column(f.name) for f in fields]
-                yield pa.RecordBatch.from_arrays(old + new, names=[f.name for f in fields] + added.names)
+                       for values, kind in zip(annotate(*map(part.column, given)), types, strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(str(i)) for i in kept] + new, names=[f.name for f in fields])
+
+    numbered = df.toDF(*map(str, range(len(df.columns))))
+    return numbered.mapInArrow(run, T.StructType(fields)).toDF(*[df.columns[i] for i in kept], *added.names)
+
 
-    return df.mapInArrow(run, T.StructType([*fields, *added]))
+def packed(df: DataFrame, text_column: str, **more: Column) -> DataFrame:
+    """``text``, all other columns as one struct ``row``, and ``more``, so that no name can clash."""
+    others = [df[f"`{c}`"].alias(f"column {i}") for i, c in enumerate(df.columns) if c != text_column]
+    return df.select(F.struct(F.lit(0).alias("row"), *others).alias("row"), df[f"`{text_column}`"].alias("text"),
+                     *[column.alias(name) for name, column in more.items()])
 
 
-def packed(df: DataFrame, text_column: str) -> DataFrame:
-    """``text`` and all other columns as one struct ``row``, so that no name can clash."""
-    others = [df[f"`{c}`"] for c in df.columns if c != text_column]
-    return df.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), df[f"`{text_column}`"].alias("text"))
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
 
 
 def unpacked(df: DataFrame, like: DataFrame, text_column: str) -> DataFrame:
     """Undo ``packed``: the columns of ``like``, in its order."""
-    return df.select(*[F.col("text").alias(c) if c == text_column else F.col(f"row.`{c}`") for c in like.columns])
+    return df.select(*[(F.col("text") if c == text_column else F.col(f"row.`column {i}`")).alias(c)
+                       for i, c in enumerate(like.columns)])
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
