@@ -1,13 +1,13 @@
 """Mine phrases whose words stand together more often than apart.
 
-A phrase is a run of words that no punctuation interrupts.  Mining takes two passes:
+A phrase is a run of words that no punctuation interrupts.  Runs are hashed by prefix
+polynomials, and Spark adds up how often each fingerprint occurs: first for runs of one and
+two words, then for longer ones, of which only those count whose shorter runs are all
+frequent.  A bit table of fixed size keeps the frequent fingerprints.
 
-* The first hashes every run but the longest ones by prefix polynomials.  Spark adds up
-  how often each fingerprint occurs, and a bit table of fixed size keeps the frequent ones.
-* A run can only be frequent if every shorter run in it is.  The second pass spells out
-  those runs alone, each task from the first place where it saw them, and Spark counts
-  them by their text.  Runs with equal fingerprints are thus told apart, and infrequent
-  ones that pass the bit table are dropped.
+A last pass spells out the runs that are in the table, each task from the first place where
+it saw them, and Spark counts them by their text.  Runs with equal fingerprints are thus told
+apart, and infrequent ones that pass the bit table are dropped.
 
 Texts never leave the tasks that read them.
 """
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,9 +36,9 @@ HELD_BY_LONGER = 50
 SCORE_SCALE = 1_000_000
 #: Size of the bit table (16 MB).  A fuller table lets more infrequent runs into the second pass.
 TABLE_BITS = 27
-#: Fingerprints that a task gathers before it passes them on, and phrases spelled out at once.
+#: Fingerprints and phrases that a task gathers before it passes them on, and phrases spelled out at once.
 GATHERED = 2_000_000
-PHRASES_GATHERED = 1_000_000
+PHRASES_GATHERED = 500_000
 SPELLED = 1 << 17
 #: Bytes of text hashed at once, and spelled out at once.
 HASHED_BYTES = 1 << 20
@@ -80,8 +81,20 @@ def group_salts(groups: pa.Array) -> np.ndarray:
     return values[coded.indices.to_numpy(zero_copy_only=False)]
 
 
-def frequent_fingerprints(texts: DataFrame, widths: range, least: int) -> DataFrame:
-    """Fingerprints of the runs that occur at least ``least`` times within their group."""
+def frequent_fingerprints(texts: DataFrame, widths: tuple[int, ...], least: int, known: Broadcast | None = None) -> DataFrame:
+    """Fingerprints of the runs that occur at least ``least`` times within their group.
+
+    With ``known``, a bit table, only runs whose parts of one word less are in it are counted.
+    """
+    def keys_of(words: HashedWords, width: int, salt: np.ndarray) -> np.ndarray:
+        keys, at = fingerprints(words, width, salt)
+        if known is None:
+            return keys
+        shorter, places = fingerprints(words, width - 1, salt)
+        frequent = np.zeros(len(salt) + 1, bool)
+        frequent[places] = marked(known.value, shorter)
+        return keys[frequent[at] & frequent[at + 1]]
+
     def gathered(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
         counts = np.bincount(place, np.concatenate([c for _, c in parts])).astype(np.int64)
@@ -94,7 +107,7 @@ def frequent_fingerprints(texts: DataFrame, widths: range, least: int) -> DataFr
             for part in bounded_slices(batch, "text", HASHED_BYTES):
                 words, text = words_in_pieces(part.column("text"))
                 salt = group_salts(part.column("group"))[text]
-                found = [fingerprints(words, width, salt)[0] for width in widths]
+                found = [keys_of(words, width, salt) for width in widths]
                 parts.append(np.unique(np.concatenate(found), return_counts=True))
                 size += len(parts[-1][0])
                 if size > GATHERED:
@@ -150,7 +163,10 @@ def count_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST)
     """
     spark = texts.sparkSession
     ship_package(spark)
-    table = spark.sparkContext.broadcast(bit_table(frequent_fingerprints(texts, range(1, max(longest, 2)), least)))
+    marks = bit_table(frequent_fingerprints(texts, (1, 2), least))
+    for width in range(3, longest + 1):
+        marks = marks | bit_table(frequent_fingerprints(texts, (width,), least, spark.sparkContext.broadcast(marks)))
+    table = spark.sparkContext.broadcast(marks)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
@@ -161,7 +177,7 @@ def count_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST)
                     size += len(found)
                     if size > PHRASES_GATHERED:
                         parts = [summed(parts)]
-                        # Phrases seen once in all this text would only fill the memory.
+                        # Phrases that hardly repeat in all this text would only fill the memory.
                         if len(parts[0]) > PHRASES_GATHERED // 2:
                             yield from parts.pop().to_batches(max_chunksize=100_000)
                         size = sum(map(len, parts))
@@ -184,10 +200,7 @@ def count_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST)
         usable = np.ones(len(text) + 1, bool)
         for width in range(1, longest + 1):
             keys, at = fingerprints(words, width, salt)
-            # Both runs that are one word shorter must be frequent, and the run itself if it was counted.
-            kept = usable[at] & (usable[at + 1] | (width == 1))
-            if width < max(longest, 2):
-                kept &= marked(table.value, keys)
+            kept = usable[at] & (usable[at + 1] | (width == 1)) & marked(table.value, keys)
             at = at[kept]
             usable = np.zeros(len(text) + 1, bool)
             usable[at] = True
