@@ -37,7 +37,7 @@ SCORE_SCALE = 1_000_000
 #: Size of the bit table (16 MB).  A fuller table lets more infrequent runs into the second pass.
 TABLE_BITS = 27
 #: Fingerprints and phrases that a task gathers before it passes them on, and phrases spelled out at once.
-GATHERED = 2_000_000
+GATHERED = 1_000_000
 PHRASES_GATHERED = 500_000
 SPELLED = 1 << 17
 #: Bytes of text hashed at once, and spelled out at once.
