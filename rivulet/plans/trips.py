@@ -365,7 +365,7 @@ def trip_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 #: Reads every datetime that the trip product reads, and month-first ones too.
 READ_TIME = f"""read_time(text STRING) RETURNS TIMESTAMP RETURN coalesce(
     {timestamp_sql("text")},
-    CASE WHEN text RLIKE r'^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}\z'
+    CASE WHEN text RLIKE r'^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}\\z'
          THEN try_to_timestamp(text, 'MM/dd/yyyy HH:mm') END)"""
 
 
