@@ -39,7 +39,7 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--product", required=True)
     parser.add_argument("--root", required=True, help="folder for the product's tables and checkpoints")
     parser.add_argument("--step", default="all", choices=[*LAYERS, "all"])
-    source = parser.add_mutually_exclusive_group(required=True)
+    source = parser.add_mutually_exclusive_group()
     source.add_argument("--topic-folder", help="folder of Parquet files in the message envelope schema")
     source.add_argument("--kafka-servers", help="Kafka bootstrap servers (needs --kafka-topic)")
     parser.add_argument("--topic-glob", help="file name pattern inside --topic-folder")
@@ -57,6 +57,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spec = find_spec(read_specs(spark, location), args.product)
     if args.topic_folder:
         source = FileTopic(args.topic_folder, glob=args.topic_glob)
+    elif not args.kafka_servers:
+        source = None
     else:
         if not args.kafka_topic:
             raise SystemExit("--kafka-servers needs --kafka-topic")

@@ -5,7 +5,8 @@ from rivulet.functions.payload import (
     decode_payload,
     encode_json,
     parse_payload,
+    payload_fields,
     payload_text,
 )
 
-__all__ = ["ENVELOPE_DDL", "decode_payload", "encode_json", "parse_payload", "payload_text"]
+__all__ = ["ENVELOPE_DDL", "decode_payload", "encode_json", "parse_payload", "payload_fields", "payload_text"]

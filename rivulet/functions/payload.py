@@ -59,6 +59,31 @@ def parse_payload(value: Column, schema: StructType | DataType | str) -> Column:
     return F.when(F.is_valid_utf8(text), F.transform(F.array(both), whole)[0])
 
 
+def payload_fields(value: Column) -> Column:
+    """The top-level fields of a payload: an array of ``field`` and ``json_type``.
+
+    NULL unless the payload is one JSON object, as in ``parse_payload``.  A field that an
+    object repeats is listed once, with the kind of one of its values.
+    """
+    text = payload_text(value)
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{PAYLOAD_HASH}":'), F.xxhash64(text).cast("string"),
+                                F.lit("}]")), "ARRAY<MAP<STRING, VARIANT>>", STRICT_JSON)
+
+    def kind(variant: Column) -> Column:
+        name = F.schema_of_variant(variant)
+        return (F.when(variant.isNull() | (name == "VOID"), "null").when(name == "STRING", "string")
+                .when(name == "BOOLEAN", "boolean").when(name.startswith("ARRAY"), "array")
+                .when(name.startswith("OBJECT"), "object").otherwise("number"))
+
+    def fields(parsed: Column) -> Column:
+        own = F.try_variant_get(F.try_element_at(parsed[1], F.lit(PAYLOAD_HASH)), "$", "bigint")
+        listed = F.transform(F.array_distinct(F.map_keys(parsed[0])), lambda name: F.struct(
+            name.alias("field"), kind(parsed[0][name]).alias("json_type")))
+        return F.when((F.size(parsed) == 2) & (own == F.xxhash64(text)), listed)
+
+    return F.when(F.is_valid_utf8(text), F.transform(F.array(both), fields)[0])
+
+
 def encode_json(*cols: Column | str) -> Column:
     """One UTF-8 JSON object per row as bytes; NULL fields are omitted."""
     return F.to_json(F.struct(*cols)).cast("binary")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from rivulet.operators.periods import with_period
 from rivulet.operators.upsert import first_per_key
@@ -54,3 +54,34 @@ def trip_borough_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         zones = zone_registry_snapshot(spark, data_dir).select(F.col("zone_id").alias("pickup_zone"), "borough")
         return by_zone.join(zones, "pickup_zone", "left").groupBy("pickup_day", "borough").agg(
             F.sum("trips").alias("trips"), F.sum("total_fare").alias("total_fare"))
+
+
+HOUR = 3600 * 10**6
+LONGEST_TRIP_HOURS = 24
+
+
+def fleet_occupancy_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles with passengers and the minutes they were occupied, per vendor and UTC hour.
+
+    Time that several trips of a vehicle cover counts once, so resent messages change nothing.
+    Trips of over a day, or without a positive length, are taken for errors.  Each trip is cut
+    at full hours first: overlaps are then found within one hour of one vehicle, however
+    many trips the vehicle has.
+    """
+    with sql_conf(spark, PRODUCT_SQL_CONF):
+        trips = silver_trips(spark, data_dir, "vehicle_id STRING").select(
+            "vendor_id", "vehicle_id", F.unix_micros("pickup_datetime").alias("since"),
+            F.unix_micros("dropoff_datetime").alias("until"))
+        trips = trips.where(F.col("vehicle_id").isNotNull() & (F.col("until") > F.col("since"))
+                            & (F.col("until") - F.col("since") <= LONGEST_TRIP_HOURS * HOUR))
+        first = F.col("since") - F.pmod("since", F.lit(HOUR))
+        parts = trips.select("*", F.explode(F.sequence(first, F.col("until") - 1, F.lit(HOUR))).alias("hour"))
+        parts = parts.groupBy("vendor_id", "vehicle_id", "hour", F.greatest("since", "hour").alias("since")).agg(
+            F.max(F.least("until", F.col("hour") + HOUR)).alias("until"))
+        earlier = Window.partitionBy("vendor_id", "vehicle_id", "hour").orderBy("since").rowsBetween(
+            Window.unboundedPreceding, -1)
+        new_from = F.greatest("since", F.max("until").over(earlier))
+        added = parts.withColumn("added", F.greatest(F.col("until") - new_from, F.lit(0)))
+        vehicles = added.groupBy("vendor_id", "vehicle_id", "hour").agg(F.sum("added").alias("occupied"))
+        return vehicles.groupBy("vendor_id", F.timestamp_micros("hour").alias("hour_start")).agg(
+            F.count(F.lit(1)).alias("vehicles"), (F.sum("occupied") / F.lit(60 * 10**6)).alias("occupied_minutes"))

@@ -29,6 +29,7 @@ from rivulet.functions.payload import parse_payload
 from rivulet.operators.rollup import key_names, rollup
 from rivulet.operators.rules import apply_filters, apply_rules
 from rivulet.session import PRODUCT_SQL_CONF, ROCKSDB_CONF, ROCKSDB_PROVIDER, sql_conf
+from rivulet.sources.topics import TextTopic
 from rivulet.spec import ProductSpec
 from rivulet.streaming.tables import (
     KeyedTable,
@@ -105,7 +106,7 @@ class ProductPipeline:
 
     ``source`` is any object with ``read_stream(spark)`` and
     ``read_batch(spark)`` returning messages in the envelope schema (see
-    :mod:`rivulet.sources.topics`).  ``keep_payload`` keeps the message
+    :mod:`rivulet.sources.topics`); None reads the spec's landed files.  ``keep_payload`` keeps the message
     position, broker time and raw bytes in bronze, for replay and audit.
     ``state_store`` picks the provider for gold's aggregate state; RocksDB
     keeps unbounded state off the JVM heap.  ``watermark_delay`` (off by
@@ -127,7 +128,9 @@ class ProductPipeline:
                  max_files_per_batch: int | None = None) -> None:
         self.spark = spark
         self.spec = spec
-        self.source = source
+        if source is None and not spec.landing:
+            raise ValueError(f"product {spec.product_name!r} has neither a topic to read nor landed files")
+        self.source = source or TextTopic(spec.landing, recursive=True, skip_blank=True)
         self.locations = locations
         self.keep_payload = keep_payload
         self.state_store = state_store

@@ -7,11 +7,14 @@ vehicles and zones.
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from rivulet.functions.datetimes import timestamp_sql
 from rivulet.operators.upsert import latest_per_key
+from rivulet.plans.product import ProductLocations, ProductPipeline
 from rivulet.session import PRODUCT_SQL_CONF, new_run_dir, sql_conf
 from rivulet.sources.landing import (
     dated_snapshots,
@@ -35,10 +38,12 @@ from rivulet.sources.responses import (
     response_records,
     successful,
 )
+from rivulet.spec import ProductSpec, TimeWindow
 from rivulet.streaming.tables import KeyedTable, append_stream, read_append_table, upsert_stream
 
 VEHICLE_COLUMNS = ("vehicle_id", "vendor_id", "plate", "status", "model_year", "seats", "fuel",
                    "wheelchair", "updated_at")
+VEHICLE_STATE = VEHICLE_COLUMNS[1:-1]
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +111,26 @@ def api_landed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_append_table(spark, bronze)
 
 
+#: Vehicles listed a day, by vendor and status, from landed files.
+VEHICLE_LISTINGS = ProductSpec(
+    product_name="vehicle_listings", topic="",
+    bronze_ddl="vehicle_id STRING, vendor_id STRING, status STRING, updated_at STRING, model_year INT",
+    transformations=(f"{timestamp_sql('updated_at')} AS updated_at", "lower(status) AS status"),
+    filters=("vehicle_id IS NOT NULL",), group_by=("vendor_id", "status"), time_window=TimeWindow("updated_at", "1 day"),
+    expressions=("count(*) AS listings", "avg(model_year) AS avg_model_year"),
+    bronze_table="bronze.vehicle_listings", silver_table="silver.vehicle_listings", gold_table="gold.vehicle_listings")
+
+
+def api_product_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An API source as a data product: its landed files pass through the layers of a spec that names them."""
+    root = new_run_dir(spark, "api_product_refresh")
+    landing = f"{root}/landing/dated"
+    land_dated(dated_snapshots(responses(spark, data_dir)), landing)
+    p = ProductPipeline(spark, dataclasses.replace(VEHICLE_LISTINGS, landing=landing), None, ProductLocations.under(root))
+    p.refresh()
+    return p.read_gold()
+
+
 def vehicle_registry_table(spark: SparkSession, responses_dir: str, root: str,
                            glob: str | None = "api_responses.parquet") -> KeyedTable:
     """Upsert every response snapshot into the vehicle registry as a stream.
@@ -158,6 +183,38 @@ def vehicle_registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.select("vehicle_id", "vendor_id", "status", "valid_from", until.alias("valid_to"), "sightings")
 
 
+def fleet_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles added, changed and removed from one daily vehicle list of a source to its next.
+
+    The registry itself never drops a vehicle; applying these changes in date order gives each
+    source's latest list.  A new ``updated_at`` alone is no change, and a failed fetch is no list.
+    """
+    snapshots = dated_snapshots(responses(spark, data_dir))
+    with sql_conf(spark, PRODUCT_SQL_CONF):
+        dates = successful(responses(spark, data_dir)).select("source_name", F.to_date("fetched_at").alias("run_date"))
+    in_time = Window.partitionBy("source_name").orderBy("run_date")
+    dates = dates.distinct().select("*", F.lag("run_date").over(in_time).alias("date_before"),
+                                    F.lead("run_date").over(in_time).alias("date_after"))
+    keys = ["source_name", "run_date", "vehicle_id"]
+    listed = latest_per_key(dated_records(snapshots).where(F.col("vehicle_id").isNotNull())
+                            .select(*keys, "record_index", *VEHICLE_STATE), keys, ["record_index"])
+    of_vehicle = Window.partitionBy("source_name", "vehicle_id").orderBy("run_date")
+    state = F.struct(*VEHICLE_STATE)
+    seen = listed.join(dates, ["source_name", "run_date"]).select(
+        *keys, "date_after", state.alias("state"), F.lag(state).over(of_vehicle).alias("state_before"),
+        F.lag("run_date").over(of_vehicle).eqNullSafe(F.col("date_before")).alias("listed_before"),
+        F.lead("run_date").over(of_vehicle).eqNullSafe(F.col("date_after")).alias("listed_after"))
+    # Without a list before, nothing was listed before either; without one after, nothing is removed.
+    here = (F.when(~F.col("listed_before") | F.col("state_before").isNull(), "added")
+            .when(~F.col("state").eqNullSafe(F.col("state_before")), "changed"))
+    gone = F.when(~F.col("listed_after"), "removed")
+    changes = F.array(F.struct("run_date", here.alias("change"), "state"),
+                      F.struct(F.col("date_after").alias("run_date"), gone.alias("change"),
+                               F.when(F.lit(False), F.col("state")).alias("state")))
+    return seen.select("source_name", "vehicle_id", F.inline(changes)).where("change IS NOT NULL").select(
+        *keys, "change", "state.*")
+
+
 def multi_source_ingest(spark: SparkSession, manifest: DataFrame, root: str, run_date: str,
                         policy: FetchPolicy = FetchPolicy()) -> DataFrame:
     """Fetch every manifest endpoint in parallel and land its records at its destination.
@@ -210,8 +267,8 @@ def zone_registry_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("centroid.lat").alias("lat"), F.col("centroid.lon").alias("lon"))
 
 
-__all__ = ["api_dated_landing", "api_destination_landing", "api_endpoint_resolve", "api_fetch_failures", "api_landed_to_bronze",
-           "api_raw_landing", "api_response_records", "response_items", "vehicle_registry_gold", "vehicle_registry_history",
+__all__ = ["api_dated_landing", "api_destination_landing", "api_endpoint_resolve", "api_fetch_failures", "api_landed_to_bronze", "api_product_refresh",
+           "api_raw_landing", "api_response_records", "fleet_snapshot_changes", "response_items", "vehicle_registry_gold", "vehicle_registry_history",
            "vehicle_registry_upsert", "vehicle_status_daily", "zone_registry_snapshot"]
 
 

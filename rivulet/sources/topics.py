@@ -90,12 +90,14 @@ class TextTopic:
 
     Each line is one message payload; the envelope columns other than
     ``value`` read NULL.  ``recursive`` also reads files in subfolders, such
-    as a dated landing zone.
+    as a dated landing zone, and ``skip_blank`` leaves out blank lines, which
+    stand for snapshots without records there.
     """
 
     folder: str
     recursive: bool = False
     max_files_per_trigger: int | None = None
+    skip_blank: bool = False
 
     def _options(self) -> dict[str, str]:
         opts = {}
@@ -105,8 +107,8 @@ class TextTopic:
             opts["maxFilesPerTrigger"] = str(self.max_files_per_trigger)
         return opts
 
-    @staticmethod
-    def _envelope(lines: DataFrame) -> DataFrame:
+    def _envelope(self, lines: DataFrame) -> DataFrame:
+        lines = lines.where("value != ''") if self.skip_blank else lines
         return lines.select(
             F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("msg_partition"),
             F.lit(None).cast("bigint").alias("msg_offset"), F.lit(None).cast("timestamp").alias("msg_ts"),

@@ -31,6 +31,8 @@ class ProductSpec:
     ``functions`` are SQL functions that rules may call, each written as
     ``name(parameter TYPE, ...) RETURNS TYPE RETURN <expr>``; functions that the
     session knows already, such as registered Python ones, can be called too.
+    ``landing`` is a folder of landed files, one record a line, that the product
+    reads instead of a topic.
     """
 
     product_name: str
@@ -49,6 +51,7 @@ class ProductSpec:
     silver_checkpoint: str = ""
     gold_checkpoint: str = ""
     functions: tuple[str, ...] = ()
+    landing: str = ""
 
     @classmethod
     def from_mapping(cls, row: Mapping[str, Any]) -> ProductSpec:
@@ -73,13 +76,14 @@ class ProductSpec:
             silver_checkpoint=row.get("silver_checkpoint") or "",
             gold_checkpoint=row.get("gold_checkpoint") or "",
             functions=tuple(row.get("functions") or ()),
+            landing=row.get("landing") or "",
         )
 
     @classmethod
     def from_nested(cls, product: Mapping[str, Any]) -> ProductSpec:
         """Build a spec from the nested layout of a YAML data product.
 
-        The layout has ``source.topic``, ``bronze.{table, schema_string}``,
+        The layout has ``source.topic`` or ``source.landing``, ``bronze.{table, schema_string}``,
         ``silver.{table, transformations, enrichments, filters}`` and
         ``gold.{table, aggregation.{group_by, window, expressions}}``; each layer
         may name its ``checkpoint_path``, and the product its ``functions``.
@@ -106,6 +110,7 @@ class ProductSpec:
             "silver_checkpoint": silver.get("checkpoint_path"),
             "gold_checkpoint": gold.get("checkpoint_path"),
             "functions": product.get("functions"),
+            "landing": product.get("source", {}).get("landing"),
         })
 
     def with_gold(self, group_by: Sequence[str], expressions: Sequence[str],

@@ -44,12 +44,6 @@ def read_lines(spark: SparkSession, path: str) -> list[str] | None:
         return None
 
 
-def write_lines(spark: SparkSession, path: str, lines: Sequence[str]) -> None:
-    """Replace the text at ``path`` with ``lines`` (one small file)."""
-    rows = spark.range(1).select(F.explode(F.array(*[F.lit(line) for line in lines])).alias("value"))
-    rows.write.mode("overwrite").text(path)
-
-
 def checkpoint_id(spark: SparkSession, checkpoint: str) -> str | None:
     """The persistent query id stored in a streaming checkpoint, if any."""
     lines = read_lines(spark, f"{checkpoint}/metadata")
@@ -67,7 +61,13 @@ def has_commits(spark: SparkSession, checkpoint: str) -> bool:
 def read_marker(spark: SparkSession, table: str) -> dict | None:
     """The table's marker: its checkpoint id and its widest schema so far."""
     lines = read_lines(spark, f"{table}/{TABLE_MARKER}")
-    return json.loads(lines[0]) if lines else None
+    return max(map(json.loads, lines), key=lambda marker: marker["revision"]) if lines else None
+
+
+def write_marker(spark: SparkSession, table: str, marker: dict) -> None:
+    """Store a new revision of the marker beside the earlier ones, so that a stopped write changes nothing."""
+    line = json.dumps({**marker, "revision": marker.get("revision", 0) + 1})
+    spark.range(1).select(F.lit(line).alias("value")).write.mode("append").text(f"{table}/{TABLE_MARKER}")
 
 
 def stored_schema(spark: SparkSession, table: str) -> StructType | None:
@@ -127,7 +127,7 @@ def record_run(spark: SparkSession, table: str, marker: dict | None, query: Stre
     """Bind the table to the query's checkpoint and record its schema, if either is new."""
     fresh = {**(marker or {}), "checkpoint": str(query.id), "schema": json.loads(schema.json())}
     if marker != fresh:
-        write_lines(spark, f"{table}/{TABLE_MARKER}", [json.dumps(fresh)])
+        write_marker(spark, table, fresh)
 
 
 def read_append_table(spark: SparkSession, table: str) -> DataFrame:
@@ -218,8 +218,7 @@ class KeyedTable:
 
     def mark(self, schema: StructType) -> None:
         """Record the schema of a table written outside a stream."""
-        write_lines(self.spark, f"{self.path}/{TABLE_MARKER}",
-                    [json.dumps({"checkpoint": None, "schema": json.loads(schema.json())})])
+        write_marker(self.spark, self.path, {**(self.marker() or {}), "checkpoint": None, "schema": json.loads(schema.json())})
 
     def _schema(self, marker: dict | None) -> StructType:
         if marker is None:
@@ -277,8 +276,7 @@ class KeyedTable:
         folded = latest_per_key(current, self.keys, order).withColumn(BATCH_COLUMN, F.lit(last).cast("long"))
         log.info("folding %s through micro-batch %d", self.path, last)
         folded.write.mode("overwrite").parquet(f"{self.path}/_compacted/through={last}")
-        write_lines(self.spark, f"{self.path}/{TABLE_MARKER}",
-                    [json.dumps({**marker, "compacted_through": last})])
+        write_marker(self.spark, self.path, {**marker, "compacted_through": last})
 
 
 def upsert_stream(df: DataFrame, table: KeyedTable, checkpoint: str, *,
