@@ -3,7 +3,8 @@
 A phrase is a run of words that no punctuation interrupts.  Runs are hashed by prefix
 polynomials, and Spark adds up how often each fingerprint occurs: first for runs of one and
 two words, then for longer ones, of which only those count whose shorter runs are all
-frequent.  A bit table of fixed size keeps the frequent fingerprints.
+frequent.  Counts are shuffled in packed form, a few bytes for each fingerprint.  A bit table
+of fixed size keeps the frequent ones.
 
 A last pass spells out the runs that are in the table, each task from the first place where
 it saw them, and Spark counts them by their text.  Runs with equal fingerprints are thus told
@@ -36,6 +37,9 @@ HELD_BY_LONGER = 50
 SCORE_SCALE = 1_000_000
 #: Size of the bit table (16 MB).  A fuller table lets more infrequent runs into the second pass.
 TABLE_BITS = 27
+#: Leading bits of a fingerprint by which runs are counted: those of its range, then those of its cell there.
+RANGE_BITS = 10
+CELL_BITS = 24
 #: Fingerprints and phrases that a task gathers before it passes them on, and phrases spelled out at once.
 GATHERED = 1_000_000
 PHRASES_GATHERED = 500_000
@@ -52,7 +56,9 @@ SEPARATORS = BREAKS | np.isin(np.arange(256), list(b" \t"))
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-FINGERPRINTS = T.StructType([T.StructField("fingerprint", T.LongType()), T.StructField("count", T.LongType())])
+PACKED = T.StructType([T.StructField("range", T.IntegerType()), T.StructField("cells", T.BinaryType()),
+                       T.StructField("counts", T.BinaryType())])
+MARKS = T.StructType([T.StructField("range", T.IntegerType()), T.StructField("bits", T.BinaryType())])
 PHRASES = T.StructType([T.StructField("group", T.StringType()), T.StructField("phrase", T.StringType()),
                         T.StructField("count", T.LongType()), T.StructField("seen_in", T.LongType())])
 
@@ -81,25 +87,66 @@ def group_salts(groups: pa.Array) -> np.ndarray:
     return values[coded.indices.to_numpy(zero_copy_only=False)]
 
 
-def frequent_fingerprints(texts: DataFrame, widths: tuple[int, ...], least: int, known: Broadcast | None = None) -> DataFrame:
-    """Fingerprints of the runs that occur at least ``least`` times within their group.
-
-    With ``known``, a bit table, only runs whose parts of one word less are in it are counted.
+def packed_counts(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Sorted keys and their counts, a row for each range of keys: three bytes a key, and small counts."""
+    bounds = np.searchsorted(keys, np.arange((1 << RANGE_BITS) + 1, dtype=np.uint64) << np.uint64(CELL_BITS))
+    filled = np.flatnonzero(np.diff(bounds))
+    cells = np.ascontiguousarray(keys.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3])
+    offsets = bounds[np.append(filled, -1)].astype(np.int32)
+    columns = [pa.array(filled.astype(np.int32))] + [
+        pa.Array.from_buffers(pa.binary(), len(filled), [None, pa.py_buffer(offsets * np.int32(size)), pa.py_buffer(data)])
+        for data, size in ((cells, 3), (counts, counts.itemsize))]
+    return pa.RecordBatch.from_arrays(columns, names=PACKED.names)
+
+
+def frequent_cells(packed: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Add up packed counts that come range by range; for each range, the bits of its frequent keys."""
+    kind = np.min_scalar_type(2 * least)
+    counts, current = np.zeros(1 << CELL_BITS, kind), None
+
+    def bits() -> pa.RecordBatch:
+        marks = np.zeros(1 << TABLE_BITS - RANGE_BITS, bool)
+        marks[np.flatnonzero(counts >= least) >> RANGE_BITS + CELL_BITS - TABLE_BITS] = True
+        return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array(
+            [np.packbits(marks, bitorder="little").tobytes()])], names=MARKS.names)
+
+    for batch in packed:
+        for place, cells, more in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if place != current:
+                if current is not None:
+                    yield bits()
+                    counts[:] = 0
+                current = place
+            wide = np.zeros((len(cells) // 3, 4), np.uint8)
+            wide[:, :3] = np.frombuffer(cells, np.uint8).reshape(-1, 3)
+            at = wide.view("<u4")[:, 0]
+            counts[at] = np.minimum(counts[at] + np.frombuffer(more, kind), least)
+    if current is not None:
+        yield bits()
+
+
+def frequent_runs(texts: DataFrame, widths: tuple[int, ...], least: int, known: Broadcast | None = None) -> np.ndarray:
+    """A bit table of the runs that occur at least ``least`` times within their group.
+
+    With ``known``, such a table, only runs whose parts of one word less are in it are counted.
+    Runs are counted by the leading bits of their fingerprints, in an array of fixed size for
+    each range of them.  Runs that share these bits can only add to the table, never lack in it.
     """
+    unused = np.uint64(64 - RANGE_BITS - CELL_BITS)
+
     def keys_of(words: HashedWords, width: int, salt: np.ndarray) -> np.ndarray:
         keys, at = fingerprints(words, width, salt)
         if known is None:
-            return keys
+            return keys >> unused
         shorter, places = fingerprints(words, width - 1, salt)
         frequent = np.zeros(len(salt) + 1, bool)
         frequent[places] = marked(known.value, shorter)
-        return keys[frequent[at] & frequent[at + 1]]
+        return keys[frequent[at] & frequent[at + 1]] >> unused
 
-    def gathered(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    def gathered(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([c for _, c in parts])).astype(np.int64)
-        table = pa.table([keys.view(np.int64), counts], names=FINGERPRINTS.names)
-        yield from table.to_batches(max_chunksize=200_000)
+        counts = np.bincount(place, np.concatenate([c for _, c in parts]), len(keys))
+        return packed_counts(keys, np.minimum(counts, least).astype(np.min_scalar_type(2 * least)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
@@ -111,22 +158,18 @@ def frequent_fingerprints(texts: DataFrame, widths: tuple[int, ...], least: int,
                 parts.append(np.unique(np.concatenate(found), return_counts=True))
                 size += len(parts[-1][0])
                 if size > GATHERED:
-                    yield from gathered(parts)
+                    yield gathered(parts)
                     parts, size = [], 0
         if parts:
-            yield from gathered(parts)
-
-    return texts.mapInArrow(count, FINGERPRINTS).groupBy("fingerprint").agg(
-        F.sum("count").alias("count")).filter(F.col("count") >= least)
-
+            yield gathered(parts)
 
-def bit_table(found: DataFrame) -> np.ndarray:
-    """One bit for the leading bits of each fingerprint; at most 2**(TABLE_BITS - 6) numbers reach the driver."""
-    cells = found.groupBy(F.shiftrightunsigned("fingerprint", 70 - TABLE_BITS).alias("cell")).agg(F.expr(
-        f"bit_or(shiftleft(1L, int(shiftrightunsigned(fingerprint, {64 - TABLE_BITS}) & 63)))").alias("bits")).toArrow()
-    table = np.zeros(1 << TABLE_BITS - 6, np.uint64)
-    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
-    return table
+    counted = texts.mapInArrow(count, PACKED).repartition("range").sortWithinPartitions("range")
+    # The table has 2**TABLE_BITS bits, whatever the size of the corpus.
+    found = counted.mapInArrow(lambda packed: frequent_cells(packed, least), MARKS).toArrow()
+    table = np.zeros((1 << RANGE_BITS, 1 << TABLE_BITS - RANGE_BITS - 3), np.uint8)
+    for place, bits in zip(found["range"].to_pylist(), found["bits"].to_pylist(), strict=True):
+        table[place] = np.frombuffer(bits, np.uint8)
+    return table.reshape(-1).view("<u8")
 
 
 def marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -163,9 +206,9 @@ def count_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST)
     """
     spark = texts.sparkSession
     ship_package(spark)
-    marks = bit_table(frequent_fingerprints(texts, (1, 2), least))
+    marks = frequent_runs(texts, (1, 2), least)
     for width in range(3, longest + 1):
-        marks = marks | bit_table(frequent_fingerprints(texts, (width,), least, spark.sparkContext.broadcast(marks)))
+        marks = marks | frequent_runs(texts, (width,), least, spark.sparkContext.broadcast(marks))
     table = spark.sparkContext.broadcast(marks)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
