@@ -2,12 +2,16 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 from helpers import assert_same_rows
 from pyspark.sql import functions as F
 
+from rivulet.functions.payload import ENVELOPE_DDL
+from rivulet.plans.registry import vehicle_registry_upsert
 from rivulet.sources.manifest import fill_date, join_url
+from rivulet.sources.responses import RESPONSES_DDL
 from rivulet.sources.rest import FetchPolicy, fetch_url
-from rivulet.sources.topics import FileTopic, KafkaTopic
+from rivulet.sources.topics import FileTopic, KafkaTopic, topic_tables
 
 
 def test_kafka_topic_options_and_envelope(spark):
@@ -36,6 +40,27 @@ def test_file_topic_from_file_reads_one_file(spark, tmp_path):
     assert topic.read_batch(spark).count() == 3
 
 
+def test_tables_are_read_whole_as_a_file_and_as_a_folder_of_files(spark, tmp_path):
+    # Messages and responses made up for this test.
+    messages = spark.createDataFrame([("trips", 0, i, dt.datetime(2026, 3, 1), None, bytearray(b"{}")) for i in range(3)],
+                                     ENVELOPE_DDL)
+    responses = spark.createDataFrame(
+        [(i, "s", "https://h.example/v", dt.datetime(2026, 3, i), 200, None, f'[{{"vehicle_id": "v{i}", "status": "active"}}]')
+         for i in (1, 2, 3)], RESPONSES_DDL)
+    for name, table in (("trip_messages", messages), ("api_responses", responses)):
+        table.repartition(3).write.parquet(str(tmp_path / "folders" / f"{name}.parquet"))
+        (tmp_path / "files").mkdir(exist_ok=True)
+        pq.write_table(table.toArrow(), tmp_path / "files" / f"{name}.parquet")
+    for kind in ("folders", "files"):
+        topic = topic_tables(str(tmp_path / kind))["trips"]
+        assert topic.read_batch(spark).count() == 3
+        copy = FileTopic(str(tmp_path / f"copy of {kind}"))
+        copy.publish_stream(topic.read_stream(spark), str(tmp_path / f"progress of {kind}"))
+        assert copy.read_batch(spark).count() == 3
+        registry = vehicle_registry_upsert(spark, str(tmp_path / kind))
+        assert {r.vehicle_id for r in registry.collect()} == {"v1", "v2", "v3"}
+
+
 def test_url_join_and_dated_file_names(spark):
     df = spark.createDataFrame([("https://h.example/", "/v1/zones?x=1", "{yyyy}/{MM}/{dd}/r.json"),
                                 ("https://h.example", "v2/vehicles", "r.json")], "b STRING, r STRING, f STRING")
